@@ -72,7 +72,7 @@ def entry_epoch(text: Column) -> Column:
 
 def utc_timestamp_ntz(epoch_seconds: Column) -> Column:
     """A zone-less timestamp holding the UTC wall time of an epoch second."""
-    return F.timestampadd("SECOND", epoch_seconds, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", epoch_seconds, _EPOCH_NTZ)
 
 
 def format_datestr(epoch_seconds: Column) -> Column:

@@ -55,7 +55,7 @@ def strip_unicode_space(c: Column) -> Column:
 
 def _is_continuation(b: Column, position: int) -> Column:
     byte = F.conv(F.hex(F.substring(b, position, 1)), 16, 10).cast("int")
-    return F.coalesce(F.bitwise_and(byte, F.lit(0xC0)) == 0x80, F.lit(False))
+    return F.coalesce(byte.bitwiseAND(F.lit(0xC0)) == 0x80, F.lit(False))
 
 
 def utf8_prefix(text: Column, budget: int = TAGGING_BYTE_BUDGET) -> Column:

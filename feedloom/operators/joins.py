@@ -1,0 +1,19 @@
+"""Join helpers: broadcast a side only after its size has been measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Sides with at most this many rows are broadcast; larger ones are shuffled.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def sized(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``limit`` rows.
+
+    The count runs a job over the (narrow) side; beyond the limit the side is
+    left to a shuffle join, so a side that grows with the data is never
+    shipped whole to every executor.
+    """
+    return F.broadcast(small) if small.count() <= limit else small

@@ -58,3 +58,42 @@ def running_max_before(df: DataFrame, value: str, name: str) -> DataFrame:
         .withColumn(name, F.greatest(F.col("_prior"), F.max(value).over(inside)))
         .drop("_block", "_prior")
     )
+
+
+def sorted_positions(df: DataFrame, order, name: str = "position") -> DataFrame:
+    """Add the 1-based position of each row in a total order, without a
+    single-partition window.
+
+    The rows are range-partitioned and sorted; each sorted partition counts its
+    rows, a one-row-per-partition table turns counts into offsets, and a row's
+    position is its partition's offset plus its place inside the partition.
+    The order must be total (ties fully broken) for positions to be stable.
+    """
+    ordered = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    )
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        ordered.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
+        .drop("_pid", "_mid", "_first", "_offset")
+    )
+
+
+def ranked_within(df: DataFrame, groups, order, name: str = "rank") -> DataFrame:
+    """Add a 1-based rank inside each group, for groups of any size.
+
+    A window partitioned by a hot group would sort that whole group in one
+    task; instead rows get positions in one global order (groups first), and
+    a group's rank is its position minus the group's first position.
+    """
+    placed = sorted_positions(df, [F.col(g) for g in groups] + list(order), "_gpos")
+    starts = placed.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
+    n_groups = starts.count()
+    return (
+        placed.join(_maybe_broadcast(starts, n_groups, BROADCAST_FILE_LIMIT), groups)
+        .withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("int"))
+        .drop("_gpos", "_start")
+    )
