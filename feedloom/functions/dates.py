@@ -30,7 +30,8 @@ _RFC = (
     r"(\d{2}):(\d{2})(?::(\d{2}))?\s+([A-Za-z]{1,3}|[+-]\d{4})$"
 )
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _zone_offset(zone: Column) -> Column:
@@ -72,7 +73,7 @@ def entry_epoch(text: Column) -> Column:
 
 def utc_timestamp_ntz(epoch_seconds: Column) -> Column:
     """A zone-less timestamp holding the UTC wall time of an epoch second."""
-    return F.timestamp_add("SECOND", epoch_seconds, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", epoch_seconds, _epoch_ntz())
 
 
 def format_datestr(epoch_seconds: Column) -> Column:

@@ -388,3 +388,68 @@ def notification_outbox(spark: SparkSession, folder: str, as_of: int = params.DE
     out = run_dir(spark, "ingest")
     plan.run_ingest(spark, _inputs(spark, folder), out, as_of, days, send_mail=True, recipient=recipient)
     return spark.read.parquet(f"{out}/outbox")
+
+
+# Streaming -----------------------------------------------------------------
+
+def _stream_context(spark, folder, out, days, with_snapshots=False):
+    from feedloom.streaming.ingest import StreamContext
+
+    return StreamContext(
+        out=out, store=_store(spark, folder), fetches=_t(spark, folder, "article_fetches"),
+        lexicon=_t(spark, folder, "entity_lexicon"), snapshot_files=_t(spark, folder, "snapshot_files"),
+        days=days, snapshots=with_snapshots,
+    )
+
+
+def _run_stream_ingest(spark, folder, days, with_snapshots=False) -> str:
+    from feedloom.streaming import ingest as S
+
+    out = run_dir(spark, "stream")
+    query = S.start_ingest(spark, S.poll_stream(spark, folder), _stream_context(spark, folder, out, days, with_snapshots))
+    query.awaitTermination()
+    return out
+
+
+def stream_ingest(spark: SparkSession, folder: str, days=1) -> DataFrame:
+    """Ingest the polls as a stream to completion; returns the posts it added."""
+    from feedloom.streaming import ingest as S
+
+    return S.added_posts(spark, _run_stream_ingest(spark, folder, days))
+
+
+def stream_counts(spark: SparkSession, folder: str, days=1) -> DataFrame:
+    """Running totals of the stream's new posts per source and for ``all``."""
+    from feedloom.streaming import ingest as S
+
+    out = _run_stream_ingest(spark, folder, days)
+    query = S.start_counts(spark, out, spark.read.parquet(f"{out}/posts").schema)
+    query.awaitTermination()
+    totals = spark.read.parquet(f"{out}/counts")
+    anchor = spark.range(1).select(F.lit(params.ALL).alias("blogsource"), F.lit(0).cast("bigint").alias("articlecount"))
+    missing_all = anchor.join(totals, "blogsource", "left_anti")
+    return totals.select("blogsource", F.col("articlecount").cast("bigint")).unionByName(missing_all)
+
+
+def stream_snapshots(spark: SparkSession, folder: str, days=1) -> DataFrame:
+    """Snapshots rewritten while the polls stream in, as finally written."""
+    out = _run_stream_ingest(spark, folder, days, with_snapshots=True)
+    try:
+        return _read_back_snapshots(spark, f"{out}/json")
+    except Exception:
+        return spark.createDataFrame([], "snapshot string, path string, n_rows bigint, body string")
+
+
+def stream_dedup(spark: SparkSession, folder: str, days=1) -> DataFrame:
+    """First sightings of each guid within the lookback, as the polls stream in."""
+    from feedloom.streaming import dedup as D
+    from feedloom.streaming import ingest as S
+
+    out = run_dir(spark, "dedup")
+    query = (
+        D.dedup_entries(S.poll_stream(spark, folder), days).writeStream.format("parquet")
+        .option("path", f"{out}/rows").option("checkpointLocation", f"{out}/checkpoint")
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(D.OUTPUT).parquet(f"{out}/rows")

@@ -178,3 +178,23 @@ def notification_outbox(new_posts: DataFrame, sender: str = DEFAULT_SENDER, reci
         F.concat(F.upper(F.coalesce("blogsource", F.lit(""))), F.lit(" - "), F.coalesce("title", F.lit(""))).alias("subject"),
         body.alias("html_body"),
     )
+
+
+# Reference SQL (DuckDB) for the search documents and the default snapshot rows.
+SEARCH_DOCUMENTS_SQL = """SELECT guid AS objectID, timest, title, description, link, blogsource, author, guid
+FROM post_store WHERE timest <> 0
+QUALIFY row_number() OVER (PARTITION BY guid ORDER BY timest DESC) = 1"""
+
+# Unicode White_Space characters, for trimming descriptions.
+_UNICODE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+SNAPSHOT_ROWS_SQL = f"""WITH recent AS (
+    SELECT * FROM post_store WHERE timest > 1 AND timest > {params.DEFAULT_SNAPSHOT_AS_OF - params.SECONDS_PER_DAY}
+), routed AS (
+    SELECT blogsource AS snapshot, * FROM recent WHERE blogsource IS NOT NULL
+    UNION ALL
+    SELECT 'all' AS snapshot, * FROM recent WHERE visible = 'y'
+)
+SELECT snapshot, guid, CAST(timest AS VARCHAR) AS timest, blogsource, title, datestr, link,
+       regexp_replace(description, '^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+$', '', 'g') AS description, author
+FROM routed"""

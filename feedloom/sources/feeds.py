@@ -122,32 +122,39 @@ def parse_document(body):
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
-        for poll_id, blogsource, url, polled_at, body in zip(
+        passthrough = [c for c in ("_file", "_row") if c in pdf.columns]
+        for i, (poll_id, blogsource, url, polled_at, body) in enumerate(zip(
             pdf["poll_id"], pdf["blogsource"], pdf["url"], pdf["polled_at"], pdf["body"]
-        ):
+        )):
             kind, entries = parse_document(body)
             head = {
                 "poll_id": poll_id, "blogsource": blogsource, "url": url,
                 "polled_at": polled_at, "kind": kind, "n_entries": len(entries),
             }
+            head.update({c: pdf[c].iloc[i] for c in passthrough} if passthrough else {})
             rows.append({**head, "entry_pos": None, **dict.fromkeys(ENTRY_FIELDS)})
             for pos, entry in enumerate(entries):
                 rows.append({**head, "entry_pos": pos, **entry})
-        out = pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
+        out = pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields] + passthrough)
         out["entry_pos"] = out["entry_pos"].astype("Int32")
         out["n_entries"] = out["n_entries"].astype("Int32")
         yield out
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
+def parse_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse every distinct 200 poll into one document row plus its entry rows.
 
     The document row has a null ``entry_pos`` and carries ``kind`` and
     ``n_entries``; entry rows carry the raw entry fields. Other polls give none.
+    ``dedupe=False`` leaves repeated deliveries to the caller.
     """
-    ok = distinct_polls(polls.where(F.col("http_status") == 200))
-    return ok.select("poll_id", "blogsource", "url", "polled_at", "body").mapInPandas(
-        _parse_batches, PARSED_SCHEMA
+    ok = polls.where(F.col("http_status") == 200)
+    if dedupe:
+        ok = distinct_polls(ok)
+    extra = [c for c in ("_file", "_row") if c in polls.columns]
+    schema = T.StructType(PARSED_SCHEMA.fields + [T.StructField(c, polls.schema[c].dataType) for c in extra])
+    return ok.select("poll_id", "blogsource", "url", "polled_at", "body", *extra).mapInPandas(
+        _parse_batches, schema
     )
 
 

@@ -39,3 +39,7 @@ SCAN_COLUMNS = ["guid", "timest", "blogsource", "title", "link", "author", "cate
 def scan_posts(store: DataFrame, columns=SCAN_COLUMNS) -> DataFrame:
     """All non-counter rows with a column list; hidden rows and versions kept."""
     return non_counter_rows(store).select(*columns)
+
+
+# Reference SQL (DuckDB) for the scan.
+SCAN_POSTS_SQL = f"SELECT {', '.join(SCAN_COLUMNS)} FROM post_store WHERE timest <> 0"

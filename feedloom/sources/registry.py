@@ -67,3 +67,24 @@ def registry_conflicts(lines: DataFrame) -> DataFrame:
         .select(F.lit("url").alias("kind"), F.col("url").alias("value"), "members")
     )
     return by_name.unionByName(by_url)
+
+
+# Reference SQL (DuckDB) for the registry: usable lines split at the first
+# comma, edges stripped, the last line of each name kept.
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+FEEDS_CTE = f"""
+registry_lines AS (
+    SELECT line_no,
+           trim(substr(line, 1, strpos(line, ',') - 1), {_WS}) AS blogsource,
+           trim(substr(line, strpos(line, ',') + 1), {_WS}) AS url
+    FROM feed_registry_lines
+    WHERE strpos(line, ',') > 0
+),
+feeds AS (
+    SELECT blogsource, arg_max(url, line_no) AS url, max(line_no)::BIGINT AS line_no
+    FROM registry_lines
+    WHERE blogsource <> '' AND url <> '' AND blogsource <> 'all'
+    GROUP BY blogsource
+)"""
+
+FEED_REGISTRY_SQL = f"WITH {FEEDS_CTE} SELECT blogsource, url, line_no FROM feeds"
