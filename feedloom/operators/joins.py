@@ -1,19 +1,35 @@
-"""Join helpers: broadcast a side only after its size has been measured."""
+"""Join helpers: broadcast a side only when its measured size allows it.
+
+With adaptive query execution on (the default), Spark measures each join
+side after its shuffle map stage and turns a sort-merge join into a broadcast
+join only when the measured side is below
+``spark.sql.adaptive.autoBroadcastJoinThreshold``; a hot key on the large
+side is split by the skew-join rule. That is a size check on the actual data
+at no extra cost, so ``sized`` leaves the side alone. Without adaptive
+execution the side is counted first and broadcast only under a row limit.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sides with at most this many rows are broadcast; larger ones are shuffled.
+# Without adaptive execution, sides with at most this many rows are broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def adaptive(df: DataFrame) -> bool:
+    conf = df.sparkSession.conf
+    return conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+
+
 def sized(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``limit`` rows.
+    """``small`` as a join side that is broadcast only when it is measured small.
 
-    The count runs a job over the (narrow) side; beyond the limit the side is
-    left to a shuffle join, so a side that grows with the data is never
-    shipped whole to every executor.
+    Under adaptive execution the measurement happens at run time; otherwise
+    the side is counted and marked for broadcast when it has at most ``limit``
+    rows, and left to a shuffle join beyond that.
     """
+    if adaptive(small):
+        return small
     return F.broadcast(small) if small.count() <= limit else small

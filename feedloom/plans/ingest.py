@@ -39,21 +39,34 @@ class IngestInputs:
     snapshot_files: DataFrame
 
 
-def enrich(posts: DataFrame, fetches: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once under ``path`` and continue from the written copy.
+
+    Later steps read the copy instead of recomputing the plan that made it,
+    and a failed step is retried from the copy rather than from the inputs.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def enrich(posts: DataFrame, fetches: DataFrame, lexicon: DataFrame, stage: str) -> tuple[DataFrame, DataFrame]:
     """Attach pages, extract content and text, and tag entities.
 
     ``posts`` are entry rows, one per key. Returns ``(records, missing)``:
     stored records of posts whose page exists, and rows whose page is missing.
+    The posts with their pages, and then the records with their text, are
+    staged under ``stage`` so that every later step reads them once.
     """
-    attached = ingest.attach_pages(posts, fetches)
-    missing = attached.where(F.col("page_status") == ingest.MISSING)
+    attached = _stage(ingest.attach_pages(posts, fetches), f"{stage}/pages")
+    missing = attached.where(F.col("page_status") == ingest.MISSING).drop("html")
     ok = attached.where(F.col("page_status") == ingest.OK)
     pages = ok.select(F.col("link").alias("url"), "fetched_at", "html").dropDuplicates(["url", "fetched_at"])
     extracted = content.main_content(pages).select(F.col("url").alias("link"), "fetched_at", "rawhtml")
-    records = (
+    records = _stage(
         ok.drop("html")
         .join(extracted, ["link", "fetched_at"], "left")
-        .select(*ingest.record_columns(), "rawhtml", H.html_to_text(F.col("rawhtml")).alias("fulltxt"))
+        .select(*ingest.record_columns(), "rawhtml", H.html_to_text(F.col("rawhtml")).alias("fulltxt")),
+        f"{stage}/records",
     )
     texts = records.select("guid", "timest", X.tagging_text(F.col("title"), F.col("fulltxt")).alias("tagging_text"))
     tags = entities.entity_tags(records, entities.detect_entities(texts, lexicon))
@@ -63,11 +76,11 @@ def enrich(posts: DataFrame, fetches: DataFrame, lexicon: DataFrame) -> tuple[Da
     return full, missing
 
 
-def new_posts(parsed: DataFrame, inputs: IngestInputs, as_of: int, days) -> tuple[DataFrame, DataFrame]:
+def new_posts(parsed: DataFrame, inputs: IngestInputs, as_of: int, days, stage: str) -> tuple[DataFrame, DataFrame]:
     """New post records of a run and the rows whose page is missing."""
     fresh_new = ingest.new_entries(parsed, inputs.store, as_of, days)
     survivors = ingest.last_write_wins(fresh_new, inputs.feeds, ingest.ENTRY_KEEP)
-    return enrich(survivors, inputs.fetches, inputs.lexicon)
+    return enrich(survivors, inputs.fetches, inputs.lexicon, stage)
 
 
 def rejects(parsed: DataFrame, missing: DataFrame) -> DataFrame:
@@ -127,11 +140,9 @@ def run_ingest(
     inputs = IngestInputs(inputs.polls, inputs.fetches, store, inputs.feeds, inputs.lexicon, inputs.snapshot_files)
 
     parsed = feeds.parse_polls(inputs.polls).persist(StorageLevel.MEMORY_AND_DISK)
-    fresh_posts, missing = new_posts(parsed, inputs, as_of, days)
-
     stage = f"{out}/staging/batch={batch}"
-    fresh_posts.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
+    fresh_posts, missing = new_posts(parsed, inputs, as_of, days, f"{stage}/steps")
+    staged = _stage(fresh_posts, f"{stage}/posts")
 
     to_add = staged
     if existing is not None:

@@ -2,8 +2,8 @@
 
 A row's position in a table is the number of rows stored before it: rows of
 earlier files (files ordered by path) plus its row index inside its own file.
-Only one small row per file travels to the driver-free offset table, so this
-scales with the number of files, not rows.
+Only one small row per file goes into the offset table, so this scales with
+the number of files, not rows.
 """
 
 from __future__ import annotations
@@ -11,17 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Offsets tables up to this many files are broadcast; larger ones are joined.
-BROADCAST_FILE_LIMIT = 200_000
+from feedloom.operators.joins import sized
 
 # Rows per block when running values are computed along the table order.
 BLOCK_ROWS = 1 << 20
 
 
-def _maybe_broadcast(small: DataFrame, n_rows: int, limit: int) -> DataFrame:
-    return F.broadcast(small) if n_rows <= limit else small
-
-
 def file_offsets(df: DataFrame) -> DataFrame:
     """``_file, _offset``: rows stored in files that sort before each file."""
     files = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
@@ -31,10 +26,8 @@ def file_offsets(df: DataFrame) -> DataFrame:
 
 def with_positions(df: DataFrame, name: str = "position") -> DataFrame:
     """Add the 0-based table position of each row (needs ``_file``, ``_row``)."""
-    offsets = file_offsets(df)
-    n_files = offsets.count()
     return (
-        df.join(_maybe_broadcast(offsets, n_files, BROADCAST_FILE_LIMIT), "_file")
+        df.join(sized(file_offsets(df)), "_file")
         .withColumn(name, F.col("_offset") + F.col("_row"))
         .drop("_offset")
     )
@@ -51,10 +44,9 @@ def running_max_before(df: DataFrame, value: str, name: str) -> DataFrame:
     blocks = blocked.groupBy("_file", "_block").agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     prior = blocks.select("_file", "_block", F.max("_bmax").over(earlier).alias("_prior"))
-    n_blocks = prior.count()
     inside = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocked.join(_maybe_broadcast(prior, n_blocks, BROADCAST_FILE_LIMIT), ["_file", "_block"])
+        blocked.join(sized(prior), ["_file", "_block"])
         .withColumn(name, F.greatest(F.col("_prior"), F.max(value).over(inside)))
         .drop("_block", "_prior")
     )
@@ -91,9 +83,8 @@ def ranked_within(df: DataFrame, groups, order, name: str = "rank") -> DataFrame
     """
     placed = sorted_positions(df, [F.col(g) for g in groups] + list(order), "_gpos")
     starts = placed.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
-    n_groups = starts.count()
     return (
-        placed.join(_maybe_broadcast(starts, n_groups, BROADCAST_FILE_LIMIT), groups)
+        placed.join(sized(starts), groups)
         .withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("int"))
         .drop("_gpos", "_start")
     )
