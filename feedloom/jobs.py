@@ -15,6 +15,7 @@ from feedloom import params
 from feedloom.operators import content, counts, entities, ingest, publish, reads
 from feedloom.operators import entries as E
 from feedloom.plans import ingest as plan
+from feedloom.plans import store as posts_table
 from feedloom.session import run_dir
 from feedloom.sources import feeds, polls, registry, snapshots
 from feedloom.sources import posts as P
@@ -138,8 +139,13 @@ def build_post_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the records of every valid entry into a day-partitioned copy of
+    the stored posts, rewriting only the days that change; returns the table."""
+    out = run_dir(spark, "upsert")
+    columns = ingest.UPSERT_COLUMNS
+    posts_table.create_posts_table(_store(spark, folder), f"{out}/posts", columns)
     new_rows = ingest.build_post_records(_parsed(spark, folder), _feeds(spark, folder))
-    return ingest.upsert_posts(_store(spark, folder), new_rows)
+    return posts_table.upsert(spark, f"{out}/posts", new_rows, f"{out}/stage", columns).select(*columns)
 
 
 def edited_entries(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:

@@ -11,7 +11,7 @@ from feedloom.functions import text as X
 from feedloom.operators.joins import sized
 from feedloom.sources.order import ranked_within
 from feedloom.sources.posts import non_counter_rows, post_rows
-from feedloom.sources.snapshots import SNAPSHOT_FIELDS
+from feedloom.sources.snapshots import SNAPSHOT_FIELDS, SNAPSHOT_ITEMS_CTE
 
 SNAPSHOT_ROW = ["snapshot", "guid", "timest", "blogsource", "title", "datestr", "link", "description", "author"]
 
@@ -72,7 +72,7 @@ def snapshot_bodies(merged: DataFrame) -> DataFrame:
     )
     return grouped.select(
         "snapshot", snapshot_path(F.col("snapshot")).alias("path"), F.col("n_rows").cast("bigint").alias("n_rows"),
-        F.to_json(F.transform("rs", lambda r: r["o"])).alias("body"),
+        F.to_json(F.transform("rs", lambda r: r["o"]), {"ignoreNullFields": "false"}).alias("body"),
     )
 
 
@@ -133,9 +133,17 @@ CSV_OPTIONS = {
 
 
 def search_csv_rows(store: DataFrame) -> DataFrame:
+    """The export rows: every field as text, a missing value as an empty string.
+
+    In a file where every field is quoted an empty string and a missing value
+    look the same, so missing values are written as empty strings.
+    """
+    fields = [
+        F.col("guid").alias("ObjectID"), F.col("guid"), F.col("timest").cast("string").alias("timest"),
+        *[F.col(c) for c in ("datestr", "blogsource", "category", "link", "description", "author", "title")],
+    ]
     return non_counter_rows(store).select(
-        F.col("guid").alias("ObjectID"), "guid", F.col("timest").cast("string").alias("timest"),
-        "datestr", "blogsource", "category", "link", "description", "author", "title",
+        *[F.coalesce(c, F.lit("")).alias(name) for c, name in zip(fields, CSV_HEADER)]
     )
 
 
@@ -151,8 +159,9 @@ def export_search_csv(store: DataFrame, folder: str, files: int = 1) -> str:
 
 
 def read_search_csv(spark, folder: str) -> DataFrame:
+    """Read an export back; a quoted empty field reads as an empty string."""
     schema = ", ".join(f"{c} string" for c in CSV_HEADER)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\u0000").csv(folder)
 
 
 DEFAULT_SENDER = "alerts@feeds.example"
@@ -198,3 +207,40 @@ SNAPSHOT_ROWS_SQL = f"""WITH recent AS (
 SELECT snapshot, guid, CAST(timest AS VARCHAR) AS timest, blogsource, title, datestr, link,
        regexp_replace(description, '^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+$', '', 'g') AS description, author
 FROM routed"""
+
+_SNAPSHOT_ROW = "snapshot, guid, timest, blogsource, title, datestr, link, description, author"
+
+ORDER_SNAPSHOT_SQL = f"""WITH {SNAPSHOT_ITEMS_CTE}
+SELECT snapshot,
+       row_number() OVER (PARTITION BY snapshot
+                          ORDER BY TRY_CAST(timest AS BIGINT) DESC NULLS LAST, guid DESC NULLS LAST, pos)::INTEGER AS rank,
+       pos, timest, guid
+FROM old_rows"""
+
+_DELTA_CTE = f"""{SNAPSHOT_ITEMS_CTE},
+new_rows AS ({SNAPSHOT_ROWS_SQL}),
+delta AS (
+    SELECT {_SNAPSHOT_ROW} FROM new_rows r
+    WHERE NOT EXISTS (SELECT 1 FROM old_rows o WHERE o.snapshot = r.snapshot AND o.guid = r.guid)
+)"""
+
+SNAPSHOT_DELTA_SQL = f"WITH {_DELTA_CTE} SELECT * FROM delta"
+
+MERGE_SNAPSHOT_SQL = f"""WITH {_DELTA_CTE},
+merged AS (
+    SELECT {_SNAPSHOT_ROW}, 0 AS src, pos FROM old_rows
+    UNION ALL
+    SELECT {_SNAPSHOT_ROW}, 1 AS src, 0 AS pos FROM delta
+)
+SELECT snapshot,
+       row_number() OVER (PARTITION BY snapshot
+                          ORDER BY TRY_CAST(timest AS BIGINT) DESC NULLS LAST, guid DESC NULLS LAST, src, pos,
+                                   title NULLS FIRST, link NULLS FIRST)::INTEGER AS rank,
+       guid, timest, blogsource, title, datestr, link, description, author
+FROM merged"""
+
+EXPORT_SEARCH_CSV_SQL = """SELECT coalesce(guid, '') AS ObjectID, coalesce(guid, '') AS guid,
+       coalesce(CAST(timest AS VARCHAR), '') AS timest, coalesce(datestr, '') AS datestr,
+       coalesce(blogsource, '') AS blogsource, coalesce(category, '') AS category, coalesce(link, '') AS link,
+       coalesce(description, '') AS description, coalesce(author, '') AS author, coalesce(title, '') AS title
+FROM post_store WHERE timest <> 0"""

@@ -88,3 +88,20 @@ feeds AS (
 )"""
 
 FEED_REGISTRY_SQL = f"WITH {FEEDS_CTE} SELECT blogsource, url, line_no FROM feeds"
+
+REGISTRY_CONFLICTS_SQL = f"""WITH {FEEDS_CTE},
+kept AS (
+    SELECT * FROM registry_lines WHERE blogsource <> '' AND url <> '' AND blogsource <> 'all'
+),
+name_urls AS (
+    SELECT blogsource, url, min(line_no) AS first_line FROM kept GROUP BY blogsource, url
+),
+names AS (
+    SELECT blogsource FROM kept GROUP BY blogsource HAVING count(*) > 1
+)
+SELECT 'name' AS kind, n.blogsource AS value, list(u.url ORDER BY u.first_line) AS members
+FROM names n JOIN name_urls u USING (blogsource)
+GROUP BY n.blogsource
+UNION ALL
+SELECT 'url' AS kind, url AS value, list(blogsource ORDER BY blogsource) AS members
+FROM feeds GROUP BY url HAVING count(*) > 1"""
