@@ -90,6 +90,29 @@ def refresh_snapshots(old: DataFrame, delta: DataFrame) -> DataFrame:
     return snapshot_bodies(merge_snapshot(keep_old, delta))
 
 
+def write_snapshot_lines(merged: DataFrame, folder: str) -> None:
+    """Write each ranked snapshot as JSON Lines under ``<folder>/snapshot=<name>/``.
+
+    The array form holds a whole snapshot in one value, so ``all``, which keeps
+    every visible post that was ever published, ends up in one task. Here the
+    rows are range-partitioned by ``(snapshot, rank)`` instead: a large
+    snapshot is split over many tasks, and its part files, in name order, list
+    the objects newest first. Only the snapshots present in ``merged`` are
+    replaced.
+    """
+    obj = F.to_json(F.struct(*[F.col(f) for f in SNAPSHOT_FIELDS]), {"ignoreNullFields": "false"})
+    (
+        merged.select("snapshot", "rank", obj.alias("value"))
+        .repartitionByRange("snapshot", "rank")
+        .sortWithinPartitions("snapshot", "rank")
+        .select("value", "snapshot")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot")
+        .text(folder)
+    )
+
+
 def write_snapshot_files(bodies: DataFrame, folder: str) -> None:
     """Write each body as ``<folder>/snapshot=<name>/``, replacing only the
     snapshots present in ``bodies`` (dynamic partition overwrite)."""
