@@ -17,7 +17,7 @@ from feedloom.operators import entries as E
 from feedloom.plans import ingest as plan
 from feedloom.plans import store as posts_table
 from feedloom.session import run_dir
-from feedloom.sources import feeds, polls, registry, snapshots
+from feedloom.sources import feeds, fetch, polls, registry, snapshots
 from feedloom.sources import posts as P
 from feedloom.tables import read_in_table_order, read_table
 
@@ -134,6 +134,12 @@ def attach_pages(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_A
     )
 
 
+def fetch_queue(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=7) -> DataFrame:
+    """Links of the last ``days`` days' new entries that still need a page, per host."""
+    fresh_new = ingest.new_entries(_parsed(spark, folder), _store(spark, folder), as_of, days)
+    return fetch.fetch_queue(fresh_new, _t(spark, folder, "article_fetches"))
+
+
 def build_post_records(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.build_post_records(_parsed(spark, folder), _feeds(spark, folder))
 
