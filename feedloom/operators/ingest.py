@@ -121,13 +121,11 @@ def edited_entries(parsed: DataFrame, store: DataFrame, as_of: int = params.DEFA
     """Entry versions whose guid is stored with another time, and what the
     lookback rule does with them: ``new_version``, ``ignored_recent`` or ``stale``."""
     keys = E.valid_entries(parsed).select("guid", "timest").distinct()
-    stored = post_rows(store).select("guid", F.col("timest").alias("_t"))
-    versions = (
-        keys.join(stored, "guid")
-        .groupBy("guid", "timest")
-        .agg(F.max("_t").alias("prev_timest"), F.count_if(F.col("_t") != F.col("timest")).alias("_other"))
-        .where(F.col("_other") > 0)
-    )
+    # One row per stored guid (a two-phase aggregate), so a guid with many
+    # versions joins once per entry key instead of once per stored version.
+    stored = post_rows(store).groupBy("guid").agg(F.min("timest").alias("_lo"), F.max("timest").alias("prev_timest"))
+    other_time = (F.col("_lo") != F.col("timest")) | (F.col("prev_timest") != F.col("timest"))
+    versions = keys.join(stored, "guid").where(other_time).select("guid", "timest", "prev_timest")
     known = known_guids(store, as_of, days, visible_only=False).withColumn("_known", F.lit(True))
     is_fresh = F.col("timest") > F.lit(params.cutoff(as_of, days))
     return versions.join(sized(known), "guid", "left").select(
