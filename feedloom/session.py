@@ -12,6 +12,25 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are planned for. Adaptive execution sizes broadcast joins
+# from measured data, splits skewed join partitions and merges small ones;
+# Arrow batches are cut by bytes because feed documents and pages are large
+# rows; times are UTC.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64MB",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` to a session builder."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set to a new local one if unset."""

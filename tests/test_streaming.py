@@ -49,3 +49,32 @@ def test_stream_counts_total_equals_added_rows(spark, sf001):
     counts = {r.blogsource: r.articlecount for r in jobs.stream_counts(spark, sf001).collect()}
     assert counts["all"] == len(added)
     assert sum(v for k, v in counts.items() if k != "all") == len(added)
+
+
+def test_stream_snapshots_add_new_posts_to_old_files(spark, sf001):
+    import json
+
+    from feedloom.sources import snapshots
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    added = jobs.stream_ingest(spark, sf001).collect()
+    old = {}
+    for r in snapshots.read_snapshots(read_table(spark, sf001, "snapshot_files")).orderBy("pos").collect():
+        old.setdefault(r.snapshot, []).append((r.timest, r.guid))
+    want = {}
+    for p in added:
+        for name in (p.blogsource, "all"):
+            rows = want.setdefault(name, list(old.get(name, [])))
+            if p.guid not in {g for _, g in old.get(name, [])}:
+                rows.append((str(p.timest), p.guid))
+    for name, rows in want.items():
+        rows.sort(key=lambda r: (int(r[0]), r[1]), reverse=True)
+    got = {}
+    for r in jobs.stream_snapshots(spark, sf001).collect():
+        objs = json.loads(r.body)
+        assert r.n_rows == len(objs) and r.path == f"json/{r.snapshot}.json"
+        got[r.snapshot] = [(o["timest"], o["guid"]) for o in objs]
+    assert set(got) == set(want)
+    for name in want:
+        assert sorted(got[name]) == sorted(want[name]), name
+        assert [int(t) for t, _ in got[name]] == sorted((int(t) for t, _ in got[name]), reverse=True)
