@@ -1,144 +1,90 @@
-"""Feed documents (RSS 2.0 and Atom) to one row per entry.
-
-Well-formedness decides whether a document counts at all: a cut-off body or a
-stray undefined entity such as ``&nbsp;`` makes the whole document a reject.
-Spark's XML reader recovers from truncated input instead of failing, so the
-document parse runs in Arrow batches through the standard library's strict
-XML parser; Spark partitions the polls, removes repeated deliveries first and
-does every later step on the flat entry rows.
+"""Feed documents (RSS 2.0 and Atom) to one row per entry, inside the JVM.
+
+Each distinct 200 poll is parsed with ``from_xml`` against an explicit schema
+for its root element: ``rss`` (items under ``channel``) or an Atom ``feed``
+(``entry`` elements). Well-formedness decides whether a document counts at
+all: a cut-off body or a stray undefined entity such as ``&nbsp;`` fills the
+parser's corrupt-record column, and the whole document becomes a reject.
+
+A poll gives one document row (``entry_pos`` null, with ``kind`` and
+``n_entries``) followed by its entry rows; both come from a single parse of
+the body, exploded once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from feedloom.functions.text import strip_unicode_space
 from feedloom.sources.polls import distinct_polls
 
-ATOM_NS = "{http://www.w3.org/2005/Atom}"
-DC_NS = "{http://purl.org/dc/elements/1.1/}"
-
 # Document kinds of a parsed 200 poll.
 RSS, ATOM = "rss", "atom"
 NOT_WELL_FORMED, NOT_A_FEED, EMPTY_BODY = "not_well_formed", "not_a_feed", "empty_body"
 
-ENTRY_FIELDS = ["guid", "updated", "link", "title", "description", "author", "terms"]
+ATOM_NAMESPACE = "http://www.w3.org/2005/Atom"
 
-PARSED_SCHEMA = T.StructType(
-    [
-        T.StructField("poll_id", T.LongType()),
-        T.StructField("blogsource", T.StringType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("polled_at", T.TimestampType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("n_entries", T.IntegerType()),
-        T.StructField("entry_pos", T.IntegerType()),
-        T.StructField("guid", T.StringType()),
-        T.StructField("updated", T.StringType()),
-        T.StructField("link", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("author", T.StringType()),
-        T.StructField("terms", T.ArrayType(T.StringType())),
-    ]
+# The elements read from an RSS item and an Atom entry. Attributes are read
+# with the ``_`` prefix; text keeps its surrounding spaces (trimmed later,
+# except in descriptions).
+RSS_SCHEMA = (
+    "struct<channel: struct<item: array<struct<guid: string, pubDate: string, link: string, title: string, "
+    "description: string, `dc:creator`: string, author: string, category: array<string>>>>, "
+    "_corrupt_record: string>"
+)
+ATOM_SCHEMA = (
+    "struct<entry: array<struct<id: string, updated: string, published: string, "
+    "link: array<struct<_href: string, _rel: string>>, title: string, summary: string, content: string, "
+    "author: struct<name: string>, category: array<struct<_term: string>>>>, _corrupt_record: string>"
 )
+ANY_SCHEMA = "struct<_corrupt_record: string>"
+
+XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "attributePrefix": "_"}
+
+ENTRY_FIELDS = ["guid", "updated", "link", "title", "description", "author", "terms"]
+ENTRY_TYPE = (
+    "struct<guid: string, updated: string, link: string, title: string, description: string, "
+    "author: string, terms: array<string>>"
+)
+
+# The root start tag, after an optional XML declaration, comments and doctype.
+_ROOT_TAG = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:(?:<!--(?s:.*?)-->|<!DOCTYPE[^>]*>|<\?[^>]*\?>)\s*)*(<([A-Za-z_][\w.:-]*)[^>]*>)"
 
 
-def _text(el):
-    """Element text with entities and CDATA decoded; None if absent, '' if empty."""
-    return None if el is None else "".join(el.itertext())
-
-
-def _stripped(value):
-    return None if value is None else value.strip()
-
-
-def _rss_entry(item) -> dict:
-    author = item.find(DC_NS + "creator")
-    if author is None:
-        author = item.find("author")
-    categories = item.findall("category")
-    return {
-        "guid": _stripped(_text(item.find("guid"))),
-        "updated": _stripped(_text(item.find("pubDate"))),
-        "link": _stripped(_text(item.find("link"))),
-        "title": _stripped(_text(item.find("title"))),
-        "description": _text(item.find("description")),
-        "author": _stripped(_text(author)),
-        "terms": [_stripped(_text(c)) for c in categories] if categories else None,
-    }
-
-
-def _atom_entry(entry) -> dict:
-    updated = entry.find(ATOM_NS + "updated")
-    if updated is None:
-        updated = entry.find(ATOM_NS + "published")
-    link = None
-    for candidate in entry.findall(ATOM_NS + "link"):
-        if candidate.get("rel") in (None, "alternate"):
-            link = _stripped(candidate.get("href"))
-            break
-    summary = entry.find(ATOM_NS + "summary")
-    if summary is None:
-        summary = entry.find(ATOM_NS + "content")
-    author = entry.find(ATOM_NS + "author")
-    name = None if author is None else author.find(ATOM_NS + "name")
-    categories = entry.findall(ATOM_NS + "category")
-    terms = [c.get("term").strip() for c in categories if c.get("term") is not None]
-    return {
-        "guid": _stripped(_text(entry.find(ATOM_NS + "id"))),
-        "updated": _stripped(_text(updated)),
-        "link": link,
-        "title": _stripped(_text(entry.find(ATOM_NS + "title"))),
-        "description": _text(summary),
-        "author": _stripped(_text(name)),
-        "terms": terms if categories else None,
-    }
-
-
-def parse_document(body):
-    """``(kind, entries)`` of one feed body, entries as dicts in document order."""
-    import xml.etree.ElementTree as ET
-
-    if body is None:
-        return EMPTY_BODY, []
-    try:
-        root = ET.fromstring(body)
-    except ET.ParseError:
-        return NOT_WELL_FORMED, []
-    if root.tag == "rss":
-        channel = root.find("channel")
-        items = [] if channel is None else channel.findall("item")
-        return RSS, [_rss_entry(i) for i in items]
-    if root.tag == ATOM_NS + "feed":
-        return ATOM, [_atom_entry(e) for e in root.findall(ATOM_NS + "entry")]
-    return NOT_A_FEED, []
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        passthrough = [c for c in ("_file", "_row") if c in pdf.columns]
-        for i, (poll_id, blogsource, url, polled_at, body) in enumerate(zip(
-            pdf["poll_id"], pdf["blogsource"], pdf["url"], pdf["polled_at"], pdf["body"]
-        )):
-            kind, entries = parse_document(body)
-            head = {
-                "poll_id": poll_id, "blogsource": blogsource, "url": url,
-                "polled_at": polled_at, "kind": kind, "n_entries": len(entries),
-            }
-            head.update({c: pdf[c].iloc[i] for c in passthrough} if passthrough else {})
-            rows.append({**head, "entry_pos": None, **dict.fromkeys(ENTRY_FIELDS)})
-            for pos, entry in enumerate(entries):
-                rows.append({**head, "entry_pos": pos, **entry})
-        out = pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields] + passthrough)
-        out["entry_pos"] = out["entry_pos"].astype("Int32")
-        out["n_entries"] = out["n_entries"].astype("Int32")
-        yield out
+def _root(body: Column) -> tuple[Column, Column]:
+    return F.regexp_extract(body, _ROOT_TAG, 2), F.regexp_extract(body, _ROOT_TAG, 1)
+
+
+def _trimmed(c: Column) -> Column:
+    return strip_unicode_space(c)
+
+
+def _rss_entries(doc: Column) -> Column:
+    def entry(item):
+        author = F.coalesce(item.getField("dc:creator"), item["author"])
+        return F.struct(
+            _trimmed(item["guid"]).alias("guid"), _trimmed(item["pubDate"]).alias("updated"),
+            _trimmed(item["link"]).alias("link"), _trimmed(item["title"]).alias("title"),
+            item["description"].alias("description"), _trimmed(author).alias("author"),
+            F.transform(item["category"], _trimmed).alias("terms"),
+        )
+
+    return F.transform(doc["channel"]["item"], entry)
+
+
+def _atom_entries(doc: Column) -> Column:
+    def entry(e):
+        article = F.filter(e["link"], lambda link: link["_rel"].isNull() | (link["_rel"] == "alternate"))
+        terms = F.transform(F.filter(e["category"], lambda c: c["_term"].isNotNull()), lambda c: _trimmed(c["_term"]))
+        return F.struct(
+            _trimmed(e["id"]).alias("guid"), _trimmed(F.coalesce(e["updated"], e["published"])).alias("updated"),
+            _trimmed(F.try_element_at(article, F.lit(1))["_href"]).alias("link"), _trimmed(e["title"]).alias("title"),
+            F.coalesce(e["summary"], e["content"]).alias("description"), _trimmed(e["author"]["name"]).alias("author"),
+            terms.alias("terms"),
+        )
+
+    return F.transform(doc["entry"], entry)
 
 
 def parse_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -146,15 +92,49 @@ def parse_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
 
     The document row has a null ``entry_pos`` and carries ``kind`` and
     ``n_entries``; entry rows carry the raw entry fields. Other polls give none.
-    ``dedupe=False`` leaves repeated deliveries to the caller.
+    ``dedupe=False`` leaves repeated deliveries to the caller. Columns
+    ``_file`` and ``_row``, when present, are carried along.
     """
     ok = polls.where(F.col("http_status") == 200)
     if dedupe:
         ok = distinct_polls(ok)
     extra = [c for c in ("_file", "_row") if c in polls.columns]
-    schema = T.StructType(PARSED_SCHEMA.fields + [T.StructField(c, polls.schema[c].dataType) for c in extra])
-    return ok.select("poll_id", "blogsource", "url", "polled_at", "body", *extra).mapInPandas(
-        _parse_batches, schema
+    body = F.col("body")
+    name, start_tag = _root(body)
+    is_rss = name == "rss"
+    is_atom = (name == "feed") & start_tag.contains(ATOM_NAMESPACE)
+    rss = F.when(is_rss, F.from_xml(body, RSS_SCHEMA, XML_OPTIONS))
+    atom = F.when(is_atom, F.from_xml(body, ATOM_SCHEMA, XML_OPTIONS))
+    other = F.when(~is_rss & ~is_atom, F.from_xml(body, ANY_SCHEMA, XML_OPTIONS))
+    parsed = ok.select(
+        "poll_id", "blogsource", "url", "polled_at", *extra, body.isNull().alias("_empty"),
+        is_rss.alias("_is_rss"), is_atom.alias("_is_atom"), rss.alias("_rss"), atom.alias("_atom"), other.alias("_other"),
+    )
+    corrupt = F.coalesce(F.col("_rss._corrupt_record"), F.col("_atom._corrupt_record"), F.col("_other._corrupt_record"))
+    kind = (
+        F.when(F.col("_empty"), F.lit(EMPTY_BODY))
+        .when(corrupt.isNotNull() | (F.col("_is_rss") & F.col("_rss").isNull()) | (F.col("_is_atom") & F.col("_atom").isNull()),
+              F.lit(NOT_WELL_FORMED))
+        .when(F.col("_is_rss"), F.lit(RSS))
+        .when(F.col("_is_atom"), F.lit(ATOM))
+        .otherwise(F.lit(NOT_A_FEED))
+    )
+    empty = F.array().cast(f"array<{ENTRY_TYPE}>")
+    items = (
+        F.when(kind == RSS, F.coalesce(_rss_entries(F.col("_rss")), empty))
+        .when(kind == ATOM, F.coalesce(_atom_entries(F.col("_atom")), empty))
+        .otherwise(empty)
+    )
+    with_items = parsed.select("poll_id", "blogsource", "url", "polled_at", *extra, kind.alias("kind"), items.alias("_items"))
+    numbered = F.transform("_items", lambda e, i: F.struct(i.alias("entry_pos"), e.alias("e")))
+    document = F.struct(F.lit(None).cast("int").alias("entry_pos"), F.lit(None).cast(ENTRY_TYPE).alias("e"))
+    rows = F.concat(F.array(document), numbered)
+    return with_items.select(
+        "poll_id", "blogsource", "url", "polled_at", *extra, "kind",
+        F.size("_items").cast("int").alias("n_entries"), F.explode(rows).alias("_r"),
+    ).select(
+        "poll_id", "blogsource", "url", "polled_at", "kind", "n_entries", F.col("_r.entry_pos").alias("entry_pos"),
+        *[F.col(f"_r.e.{f}").alias(f) for f in ENTRY_FIELDS], *extra,
     )
 
 

@@ -98,3 +98,27 @@ def test_rss_only_and_atom_only(spark):
     assert {r.poll_id for r in feeds.entries(parsed, kinds=(feeds.RSS,)).collect()} == {1}
     assert {r.poll_id for r in feeds.entries(parsed, kinds=(feeds.ATOM,)).collect()} == {2}
     assert feeds.entries(parsed).where(F.col("poll_id") == 1).count() == 3
+
+
+def test_spark_parse_equals_strict_parser(spark, data_dir):
+    from feed_reference import ATOM as REF_ATOM
+    from feed_reference import RSS as REF_RSS
+    from feed_reference import parse_document
+
+    fields = ["guid", "updated", "link", "title", "description", "author", "terms"]
+    for name in ("sf0.01", "odd"):
+        table = read_table(spark, f"{data_dir}/{name}", "feed_polls")
+        parsed = feeds.parse_polls(table)
+        got_kind = {r.poll_id: r.kind for r in feeds.documents(parsed).collect()}
+        got = {(r.poll_id, r.entry_pos): [r[f] for f in fields] for r in feeds.entries(parsed).collect()}
+        want_kind, want = {}, {}
+        for p in table.where(F.col("http_status") == 200).dropDuplicates(["poll_id"]).collect():
+            kind, items = parse_document(p.body)
+            want_kind[p.poll_id] = kind
+            for pos, e in enumerate(items):
+                want[(p.poll_id, pos)] = [e[f] for f in fields]
+        assert set(got_kind) == set(want_kind)
+        for pid, kind in want_kind.items():
+            feed_kinds = (REF_RSS, REF_ATOM)
+            assert got_kind[pid] == kind or (kind not in feed_kinds and got_kind[pid] not in feed_kinds), pid
+        assert got == want
