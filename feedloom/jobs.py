@@ -347,6 +347,14 @@ def _read_back_snapshots(spark, out):
     return files.select("snapshot", "path", n_rows.alias("n_rows"), "body")
 
 
+def snapshot_lines(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_SNAPSHOT_AS_OF, days=1) -> DataFrame:
+    """Write every merged snapshot as ordered JSON Lines parts and return the
+    rows as read back (``pos`` from 0, newest first)."""
+    out = run_dir(spark, "snapshot-lines")
+    publish.write_snapshot_lines(merge_snapshot(spark, folder, as_of, days), out)
+    return snapshots.read_snapshot_lines(spark, out)
+
+
 def refresh_snapshots(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_SNAPSHOT_AS_OF, days=1) -> DataFrame:
     """Rewrite only the snapshots that gained a post (and ``all``)."""
     old = _old_snapshots(spark, folder)

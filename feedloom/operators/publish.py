@@ -262,6 +262,10 @@ SELECT snapshot,
        guid, timest, blogsource, title, datestr, link, description, author
 FROM merged"""
 
+SNAPSHOT_LINES_SQL = f"""SELECT snapshot, (rank - 1)::INTEGER AS pos, timest, blogsource, title, datestr, guid, link,
+       description, author
+FROM ({MERGE_SNAPSHOT_SQL})"""
+
 EXPORT_SEARCH_CSV_SQL = """SELECT coalesce(guid, '') AS ObjectID, coalesce(guid, '') AS guid,
        coalesce(CAST(timest AS VARCHAR), '') AS timest, coalesce(datestr, '') AS datestr,
        coalesce(blogsource, '') AS blogsource, coalesce(category, '') AS category, coalesce(link, '') AS link,

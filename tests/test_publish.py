@@ -11,7 +11,6 @@ from feedloom import jobs
 from feedloom.operators import ingest, publish
 from feedloom.plans import store as posts_table
 from feedloom.session import run_dir
-from feedloom.sources import snapshots
 from feedloom.sources.snapshots import SNAPSHOT_FIELDS
 from feedloom.tables import read_table
 
@@ -33,9 +32,7 @@ def test_array_bodies_read_back_in_rank_order(spark, sf001):
 
 def test_lines_read_back_in_rank_order(spark, sf001):
     merged = jobs.merge_snapshot(spark, sf001)
-    out = run_dir(spark, "lines-test")
-    publish.write_snapshot_lines(merged, out)
-    back = snapshots.read_snapshot_lines(spark, out).withColumn("rank", F.col("pos") + 1)
+    back = jobs.snapshot_lines(spark, sf001).withColumn("rank", F.col("pos") + 1)
     assert _ranked(back) == _ranked(merged)
 
 
