@@ -41,93 +41,114 @@ def _store(spark, folder):
 # Sources -------------------------------------------------------------------
 
 def read_feed_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed list: one row per feed name with the URL and line number of its last line."""
     return _feeds(spark, folder)
 
 
 def registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed names listed with several URLs, and URLs that several names point to."""
     return registry.registry_conflicts(_t(spark, folder, "feed_registry_lines"))
 
 
 def unique_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per poll: where it first arrived, how often it was delivered, and whether it came late."""
     return polls.unique_polls(read_in_table_order(spark, folder, "feed_polls"))
 
 
 def parse_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of every well-formed RSS or Atom poll, with its raw fields."""
     return feeds.entries(_parsed(spark, folder))
 
 
 def parse_rss_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries of the RSS 2.0 polls only."""
     return feeds.entries(_parsed(spark, folder), kinds=(feeds.RSS,)).drop("url", "polled_at")
 
 
 def parse_atom_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries of the Atom polls only, in the same shape as RSS entries."""
     return feeds.entries(_parsed(spark, folder), kinds=(feeds.ATOM,)).drop("url", "polled_at")
 
 
 def scan_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored post with the export column list; hidden posts and all versions included."""
     return P.scan_posts(_store(spark, folder))
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The objects of every published snapshot file with their array positions; unreadable files give none."""
     return snapshots.read_snapshots(_t(spark, folder, "snapshot_files"))
 
 
 # Entry functions -----------------------------------------------------------
 
 def entry_epoch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entry's date text as UTC epoch seconds (null when unparseable)."""
     return E.entry_epoch(_parsed(spark, folder))
 
 
 def format_datestr(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dated entry's time written as dd-MM-yyyy HH:mm in UTC."""
     return E.format_datestr(_parsed(spark, folder))
 
 
 def clean_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry titles with double quotes turned into single quotes."""
     return E.clean_title(_parsed(spark, folder))
 
 
 def clean_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry descriptions without markup, edge &nbsp; tokens and newlines; '...' when empty."""
     return E.clean_description(_parsed(spark, folder))
 
 
 def clean_description_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry descriptions cleaned the old way, trimming the characters of '&nbsp;' as a set."""
     return E.clean_description(_parsed(spark, folder), legacy=True)
 
 
 def default_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry authors, with 'blank' where an entry has no author element."""
     return E.default_author(_parsed(spark, folder))
 
 
 def join_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry categories joined by ', ', or 'none' where an entry has none."""
     return E.join_categories(_parsed(spark, folder))
 
 
 def validate_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry with the first required field it lacks, plus one row per unparsable feed document."""
     return E.validate_entries(_parsed(spark, folder))
 
 
 def fresh_entries(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
+    """Valid entries newer than the lookback cutoff."""
     return E.fresh_entries(_parsed(spark, folder), as_of, days)
 
 
 # Incremental core ----------------------------------------------------------
 
 def known_guids(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1, visible_only: bool = True) -> DataFrame:
+    """Guids already stored inside the lookback (visible posts only by default)."""
     return ingest.known_guids(_store(spark, folder), as_of, days, visible_only)
 
 
 def new_entries(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
+    """Fresh entries whose guid is not stored inside the lookback; these are the posts to ingest."""
     return ingest.new_entries(_parsed(spark, folder), _store(spark, folder), as_of, days).select(
         "poll_id", "entry_pos", "blogsource", "guid", "timest"
     )
 
 
 def last_write_wins(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
+    """One row per new post key, chosen by registry line, poll time, poll id and entry position."""
     fresh_new = ingest.new_entries(_parsed(spark, folder), _store(spark, folder), as_of, days)
     return ingest.last_write_wins(fresh_new, _feeds(spark, folder), ["blogsource", "poll_id", "entry_pos", "link"])
 
 
 def attach_pages(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
+    """Each new post with the HTML of its link's latest successful fetch, or marked missing."""
     survivors = last_write_wins(spark, folder, as_of, days)
     return ingest.attach_pages(survivors, _t(spark, folder, "article_fetches")).select(
         "guid", "timest", "link", "fetched_at", "html", "page_status"
@@ -141,6 +162,7 @@ def fetch_queue(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS
 
 
 def build_post_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid entry normalized into the stored record shape, one row per post key."""
     return ingest.build_post_records(_parsed(spark, folder), _feeds(spark, folder))
 
 
@@ -155,23 +177,28 @@ def upsert_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edited_entries(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
+    """Entries seen with another time than a stored version of their guid, and what the lookback does with them."""
     return ingest.edited_entries(_parsed(spark, folder), _store(spark, folder), as_of, days)
 
 
 def cross_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Post keys carried by several feed names, with the name whose entry is kept."""
     return ingest.cross_feed_entries(_parsed(spark, folder), _feeds(spark, folder))
 
 
 def feed_run_report(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
+    """Per poll of this run: entries seen, whether any was new, and a line per new entry."""
     return ingest.feed_run_report(_parsed(spark, folder), _store(spark, folder), as_of, days)
 
 
 def poll_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered feed: polls, successes, 304s, failures, unparsable bodies, last good poll and entries."""
     polls_df = _t(spark, folder, "feed_polls")
     return ingest.poll_health(polls_df, feeds.parse_polls(polls_df), _feeds(spark, folder))
 
 
 def reject_summary(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
+    """Rejected entries, documents and missing pages of this run, counted per source and reason."""
     parsed = _parsed(spark, folder)
     survivors = ingest.last_write_wins(
         ingest.new_entries(parsed, _store(spark, folder), as_of, days), _feeds(spark, folder), ingest.ENTRY_KEEP
@@ -184,23 +211,28 @@ def reject_summary(spark: SparkSession, folder: str, as_of: int = params.DEFAULT
 # Content and entities ------------------------------------------------------
 
 def extract_main_content(spark: SparkSession, folder: str) -> DataFrame:
+    """The main-content HTML of every fetched article page, with the method that found it."""
     return content.extract_main_content(_t(spark, folder, "article_fetches"))
 
 
 def html_to_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain text of the main content of pages cut by <article> or <main>."""
     return content.html_to_text(content.extract_main_content(_t(spark, folder, "article_fetches")))
 
 
 def tagging_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text handed to entity detection for every stored post: title, a space, the text, cut to 5,000 UTF-8 bytes."""
     return entities.tagging_text(_store(spark, folder))
 
 
 def detect_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexicon entities mentioned in every stored post's tagging text, longest match first, with positions."""
     texts = entities.tagging_text(_store(spark, folder))
     return entities.detect_entities(texts, _t(spark, folder, "entity_lexicon"))
 
 
 def entity_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored post's tag string of organizations, titles, commercial items and persons."""
     store = _store(spark, folder)
     mentions = entities.detect_entities(entities.tagging_text(store), _t(spark, folder, "entity_lexicon"))
     return entities.entity_tags(P.post_rows(store), mentions)
@@ -209,10 +241,12 @@ def entity_tags(spark: SparkSession, folder: str) -> DataFrame:
 # Counts --------------------------------------------------------------------
 
 def count_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored posts per registered source, hidden ones included; 0 for a source without posts."""
     return counts.count_by_source(_store(spark, folder), _feeds(spark, folder))
 
 
 def count_visible_total(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of visible stored posts, labelled 'all'."""
     return counts.count_visible_total(_store(spark, folder))
 
 
@@ -224,28 +258,34 @@ def rebuild_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def counts_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored counter, in the counter shape of the count queries."""
     return counts.counts_all(_store(spark, folder))
 
 
 def count_for_source(spark: SparkSession, folder: str, s: str = params.ALL) -> DataFrame:
+    """The stored counter of one source, or of 'all'."""
     return counts.count_for_source(_store(spark, folder), s)
 
 
 def counter_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored counters next to a fresh recount, to find stale, missing and orphaned counters."""
     return counts.counter_drift(_store(spark, folder), _feeds(spark, folder))
 
 
 # Reads ---------------------------------------------------------------------
 
 def latest_visible(spark: SparkSession, folder: str, v: str = "y", t: int = params.DEFAULT_LIST_SINCE) -> DataFrame:
+    """The 25 newest posts with visibility v after time t, across sources."""
     return reads.latest_visible(_store(spark, folder), v, t)
 
 
 def latest_by_source(spark: SparkSession, folder: str, s: str = "cloudferry", t: int = params.DEFAULT_LIST_SINCE) -> DataFrame:
+    """The 25 newest posts of source s after time t, hidden ones included."""
     return reads.latest_by_source(_store(spark, folder), s, t)
 
 
 def latest_by_source_all(spark: SparkSession, folder: str, t: int = params.DEFAULT_LIST_SINCE) -> DataFrame:
+    """The 25 newest posts of every source after time t, computed at once."""
     return reads.latest_by_source_all(_store(spark, folder), t)
 
 
@@ -256,6 +296,7 @@ def latest_visible_filtered(
     spark: SparkSession, folder: str, v: str = "y", t: int = params.DEFAULT_LIST_SINCE,
     string_conditions=DEFAULT_LIST_FILTERS[0], int_conditions=DEFAULT_LIST_FILTERS[1],
 ) -> DataFrame:
+    """The latest visible posts with string and integer filters applied before the limit."""
     return reads.latest_visible_filtered(_store(spark, folder), v, t, string_conditions, int_conditions)
 
 
@@ -274,6 +315,7 @@ def next_page(spark: SparkSession, folder: str, ct: int | None = None, cg: str |
 
 
 def page_through_visible(spark: SparkSession, folder: str, v: str = "y", t: int = 0) -> DataFrame:
+    """Every visible post after time t with its position, page and slot in pages of 25."""
     return reads.page_through_visible(_store(spark, folder), v, t)
 
 
@@ -290,28 +332,34 @@ def post_detail(spark: SparkSession, folder: str, g: str | None = None) -> DataF
 
 
 def post_detail_many(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail rows of every guid that is stored in more than one version."""
     return reads.post_detail_many(_store(spark, folder))
 
 
 def posts_by_source_since(spark: SparkSession, folder: str, s: str = "cloudferry", t: int = params.DEFAULT_LIST_SINCE) -> DataFrame:
+    """Every stored post of source s after time t, hidden ones included."""
     return reads.posts_by_source_since(_store(spark, folder), s, t)
 
 
 def posts_visible_since(spark: SparkSession, folder: str, v: str = "y", t: int = params.DEFAULT_LIST_SINCE) -> DataFrame:
+    """Every stored post with visibility v after time t, across sources."""
     return reads.posts_visible_since(_store(spark, folder), v, t)
 
 
 def filter_string(spark: SparkSession, folder: str, conditions=(("blogsource", "beginsWith", "c"), ("visible", "eq", "y"))) -> DataFrame:
+    """Stored posts meeting string conditions on blogsource, guid or visible."""
     return reads.filter_string(_store(spark, folder), conditions)
 
 
 def filter_int(spark: SparkSession, folder: str, conditions=(("timest", "between", (1708732800, 1709251200)),)) -> DataFrame:
+    """Stored posts meeting integer conditions on timest."""
     return reads.filter_int(_store(spark, folder), conditions)
 
 
 # Publishing ----------------------------------------------------------------
 
 def snapshot_rows(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_SNAPSHOT_AS_OF, days=1) -> DataFrame:
+    """Recent stored posts as snapshot rows, routed to their source and, if visible, to 'all'."""
     return publish.snapshot_rows(_store(spark, folder), as_of, days)
 
 
@@ -320,16 +368,19 @@ def _old_snapshots(spark, folder):
 
 
 def snapshot_delta(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_SNAPSHOT_AS_OF, days=1) -> DataFrame:
+    """Recent snapshot rows whose guid is not yet in that snapshot's published file."""
     return publish.snapshot_delta(publish.snapshot_rows(_store(spark, folder), as_of, days), _old_snapshots(spark, folder))
 
 
 def merge_snapshot(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_SNAPSHOT_AS_OF, days=1) -> DataFrame:
+    """The new content of every snapshot: its published rows plus the delta, ranked newest first."""
     old = _old_snapshots(spark, folder)
     delta = publish.snapshot_delta(publish.snapshot_rows(_store(spark, folder), as_of, days), old)
     return publish.merge_snapshot(old, delta)
 
 
 def order_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published snapshot ranked newest first by numeric time, then guid, then position."""
     return publish.order_snapshot(_old_snapshots(spark, folder))
 
 
@@ -397,6 +448,7 @@ def ingest_batch(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_A
 
 
 def increment_counts(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
+    """Stored counters plus one for each post a full ingest run stores, per source and for 'all'."""
     inputs = _inputs(spark, folder)
     new_posts = plan.run_ingest(spark, inputs, run_dir(spark, "ingest"), as_of, days)
     return counts.increment_counts(inputs.store, new_posts)
