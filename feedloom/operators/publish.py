@@ -83,11 +83,16 @@ def changed_snapshots(delta: DataFrame) -> DataFrame:
     return touched.unionByName(anchor).distinct()
 
 
-def refresh_snapshots(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """New bodies of the snapshots that gained a row (and ``all``); others are untouched."""
+def refreshed_rows(old: DataFrame, delta: DataFrame) -> DataFrame:
+    """Ranked rows of the snapshots that gained a row (and ``all``)."""
     changed = changed_snapshots(delta)
     keep_old = old.join(sized(changed), "snapshot", "left_semi")
-    return snapshot_bodies(merge_snapshot(keep_old, delta))
+    return merge_snapshot(keep_old, delta)
+
+
+def refresh_snapshots(old: DataFrame, delta: DataFrame) -> DataFrame:
+    """New bodies of the snapshots that gained a row (and ``all``); others are untouched."""
+    return snapshot_bodies(refreshed_rows(old, delta))
 
 
 def write_snapshot_lines(merged: DataFrame, folder: str) -> None:

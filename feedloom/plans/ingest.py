@@ -108,11 +108,19 @@ def _posts_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _written_snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+# Snapshot file forms: one JSON array per snapshot, or ordered JSON Lines parts.
+ARRAY, LINES = "array", "lines"
+
+
+def _published_snapshots(spark: SparkSession, path: str, initial: DataFrame, snapshot_format: str) -> DataFrame:
+    """Rows of the snapshots published under ``path`` by earlier runs, or of
+    the ``initial`` snapshot files before the first run."""
     try:
-        return snapshots.read_written_snapshots(spark, path)
+        if snapshot_format == LINES:
+            return snapshots.read_snapshot_lines(spark, path)
+        return snapshots.read_snapshots(snapshots.read_written_snapshots(spark, path))
     except AnalysisException:
-        return None
+        return snapshots.read_snapshots(initial)
 
 
 def run_ingest(
@@ -124,12 +132,16 @@ def run_ingest(
     send_mail: bool = False,
     recipient: str = publish.DEFAULT_RECIPIENT,
     batch_id: str | None = None,
+    snapshot_format: str = ARRAY,
 ) -> DataFrame:
     """Run one ingest into the folder ``out`` and return the batch's new posts.
 
     Tables under ``out``: ``posts`` (partitioned by day), ``staging``,
     ``rejects``, ``counts``, ``report``, ``json`` (snapshots), ``search`` and
     ``outbox``. Posts already in ``out/posts`` count as stored.
+    ``snapshot_format`` is ``array`` (one JSON array per snapshot) or
+    ``lines`` (ordered JSON Lines parts, for snapshots too large for one
+    task); a folder keeps one form across runs.
     """
     batch = batch_id or f"{as_of}-{params.lookback_days(days)}"
     posts_path = f"{out}/posts"
@@ -157,10 +169,13 @@ def run_ingest(
     ingest.feed_run_report(parsed, inputs.store, as_of, days).write.mode("overwrite").parquet(f"{out}/report/batch={batch}")
 
     json_path = f"{out}/json"
-    files = _written_snapshots(spark, json_path)
-    old = snapshots.read_snapshots(inputs.snapshot_files if files is None else files)
+    old = _published_snapshots(spark, json_path, inputs.snapshot_files, snapshot_format)
     delta = publish.snapshot_delta(publish.snapshot_rows(stored_now, as_of, days), old)
-    publish.write_snapshot_files(publish.refresh_snapshots(old, delta), json_path)
+    # Staged first: the published folder is read above and rewritten here.
+    if snapshot_format == LINES:
+        publish.write_snapshot_lines(_stage(publish.refreshed_rows(old, delta), f"{stage}/snapshots"), json_path)
+    else:
+        publish.write_snapshot_files(_stage(publish.refresh_snapshots(old, delta), f"{stage}/snapshots"), json_path)
 
     publish.search_documents(staged).write.mode("overwrite").json(f"{out}/search/batch={batch}")
 

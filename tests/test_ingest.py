@@ -117,3 +117,33 @@ def test_stream_ingest_equals_sequential_rule(spark, sf001):
     want = stream_rule(spark, sf001)
     got = [(r.guid, r.timest) for r in jobs.stream_ingest(spark, sf001).collect()]
     assert set(got) == want and len(got) == len(want) and want
+
+
+def test_two_runs_publish_snapshots_in_both_forms(spark, sf001):
+    import json
+
+    from feedloom.plans import ingest as plan
+    from feedloom.session import run_dir
+    from feedloom.sources import snapshots
+
+    inputs = jobs._inputs(spark, sf001)
+    for form in (plan.ARRAY, plan.LINES):
+        out = run_dir(spark, f"test-snapshots-{form}")
+        added = []
+        for as_of in (AS_OF - 3 * 86400, AS_OF):
+            added += plan.run_ingest(spark, inputs, out, as_of, DAYS, batch_id=f"{form}-{as_of}", snapshot_format=form).collect()
+        assert added
+        if form == plan.ARRAY:
+            rows = {}
+            for r in snapshots.read_written_snapshots(spark, f"{out}/json").collect():
+                rows[r.snapshot] = [(o["timest"], o["guid"]) for o in json.loads(r.body)]
+        else:
+            rows = {}
+            for r in snapshots.read_snapshot_lines(spark, f"{out}/json").orderBy("snapshot", "pos").collect():
+                rows.setdefault(r.snapshot, []).append((r.timest, r.guid))
+        for p in added:
+            assert (str(p.timest), p.guid) in rows[p.blogsource] or p.guid in {g for _, g in rows[p.blogsource]}
+            assert p.guid in {g for _, g in rows["all"]}
+        for name, objs in rows.items():
+            times = [int(t) for t, _ in objs]
+            assert times == sorted(times, reverse=True), name
