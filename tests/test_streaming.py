@@ -78,3 +78,42 @@ def test_stream_snapshots_add_new_posts_to_old_files(spark, sf001):
     for name in want:
         assert sorted(got[name]) == sorted(want[name]), name
         assert [int(t) for t, _ in got[name]] == sorted((int(t) for t, _ in got[name]), reverse=True)
+
+
+def test_stream_over_several_files_survives_restart_and_redelivery(spark, sf001):
+    import os
+    import shutil
+    import tempfile
+
+    import pyarrow.parquet as pq
+    from test_ingest import stream_rule
+
+    from feedloom.session import run_dir
+    from feedloom.streaming import ingest as S
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    for name in ("post_store", "article_fetches", "entity_lexicon", "snapshot_files"):
+        shutil.copy(f"{sf001}/{name}.parquet", f"{src}/{name}.parquet")
+    polls = pq.read_table(f"{sf001}/feed_polls.parquet")
+    os.makedirs(f"{src}/feed_polls.parquet")
+    cut = [0, polls.num_rows // 3, 2 * polls.num_rows // 3, polls.num_rows]
+
+    def land(i, table):
+        path = f"{src}/feed_polls.parquet/part-{i}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+
+    for i in range(3):
+        land(i, polls.slice(cut[i], cut[i + 1] - cut[i]))
+    out = run_dir(spark, "stream-restart")
+    ctx = jobs._stream_context(spark, src, out, 1)
+    S.start_ingest(spark, S.poll_stream(spark, src, max_files_per_trigger=1), ctx).awaitTermination()
+    first = sorted((r.guid, r.timest) for r in S.added_posts(spark, out).collect())
+    assert set(first) == stream_rule(spark, sf001) and len(first) == len(set(first))
+
+    # A repeated delivery of already processed polls lands after a restart.
+    land(3, polls.slice(0, cut[2]))
+    S.start_ingest(spark, S.poll_stream(spark, src, max_files_per_trigger=1), ctx).awaitTermination()
+    again = sorted((r.guid, r.timest) for r in S.added_posts(spark, out).collect())
+    assert again == first
