@@ -189,6 +189,6 @@ def poll_health(polls: DataFrame, parsed: DataFrame, feeds_df: DataFrame) -> Dat
     )
 
 
-# Reference SQL (DuckDB) for the known guids with the default clock and lookback.
+# Expected-result SQL (DuckDB) for the known guids with the default clock and lookback.
 KNOWN_GUIDS_SQL = f"""SELECT DISTINCT guid FROM post_store
 WHERE timest > 1 AND timest > {params.DEFAULT_AS_OF - params.SECONDS_PER_DAY} AND visible = 'y'"""

@@ -217,7 +217,7 @@ def notification_outbox(new_posts: DataFrame, sender: str = DEFAULT_SENDER, reci
     )
 
 
-# Reference SQL (DuckDB) for the search documents and the default snapshot rows.
+# Expected-result SQL (DuckDB) for the search documents and the default snapshot rows.
 SEARCH_DOCUMENTS_SQL = """SELECT guid AS objectID, timest, title, description, link, blogsource, author, guid
 FROM post_store WHERE timest <> 0
 QUALIFY row_number() OVER (PARTITION BY guid ORDER BY timest DESC) = 1"""

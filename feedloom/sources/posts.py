@@ -41,5 +41,5 @@ def scan_posts(store: DataFrame, columns=SCAN_COLUMNS) -> DataFrame:
     return non_counter_rows(store).select(*columns)
 
 
-# Reference SQL (DuckDB) for the scan.
+# Expected-result SQL (DuckDB) for the scan.
 SCAN_POSTS_SQL = f"SELECT {', '.join(SCAN_COLUMNS)} FROM post_store WHERE timest <> 0"

@@ -69,7 +69,7 @@ def registry_conflicts(lines: DataFrame) -> DataFrame:
     return by_name.unionByName(by_url)
 
 
-# Reference SQL (DuckDB) for the registry: usable lines split at the first
+# Expected-result SQL (DuckDB) for the registry: usable lines split at the first
 # comma, edges stripped, the last line of each name kept.
 _WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 FEEDS_CTE = f"""

@@ -1,7 +1,7 @@
 """A strict, row-at-a-time feed parser on the standard library's XML parser.
 
-It is the reference the Spark parse is checked against: same entries, same
-fields, same verdict on malformed documents.
+The Spark parse is checked against it: same entries, same fields, same
+outcome for malformed documents.
 """
 
 import xml.etree.ElementTree as ET

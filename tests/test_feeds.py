@@ -101,9 +101,9 @@ def test_rss_only_and_atom_only(spark):
 
 
 def test_spark_parse_equals_strict_parser(spark, data_dir):
-    from feed_reference import ATOM as REF_ATOM
-    from feed_reference import RSS as REF_RSS
-    from feed_reference import parse_document
+    from strict_feed_parser import ATOM as REF_ATOM
+    from strict_feed_parser import RSS as REF_RSS
+    from strict_feed_parser import parse_document
 
     fields = ["guid", "updated", "link", "title", "description", "author", "terms"]
     for name in ("sf0.01", "odd"):
