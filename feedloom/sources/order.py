@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import sized
+from feedloom.session import shared_dir
 
 # Rows per block when running values are computed along the table order.
 BLOCK_ROWS = 1 << 20
@@ -61,9 +62,14 @@ def sorted_positions(df: DataFrame, order, name: str = "position") -> DataFrame:
     position is its partition's offset plus its place inside the partition.
     The order must be total (ties fully broken) for positions to be stable.
     """
+    # The sorted rows are checkpointed with their partition and row ids, so the
+    # count per partition and the numbering below read the same fixed values;
+    # two separate reads of the sort could be split into partitions
+    # differently by adaptive execution.
+    shared_dir(df.sparkSession)
     ordered = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    )
+    ).checkpoint(eager=True)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
