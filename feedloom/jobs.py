@@ -75,9 +75,16 @@ def scan_posts(spark: SparkSession, folder: str) -> DataFrame:
     return P.scan_posts(_store(spark, folder))
 
 
-def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The objects of every published snapshot file with their array positions; unreadable files give none."""
-    return snapshots.read_snapshots(_t(spark, folder, "snapshot_files"))
+def read_snapshots(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """The objects of every published snapshot file with their array positions.
+
+    Files whose body is not a valid JSON array give no rows; they are written
+    as ``path, snapshot, reason`` rows to ``report`` (a new folder under the
+    shared folder by default) so that they can be republished.
+    """
+    files = _t(spark, folder, "snapshot_files")
+    snapshots.unreadable_snapshots(files).write.mode("overwrite").parquet(report or run_dir(spark, "unreadable-snapshots"))
+    return snapshots.read_snapshots(files)
 
 
 # Entry functions -----------------------------------------------------------
@@ -250,9 +257,11 @@ def count_visible_total(spark: SparkSession, folder: str) -> DataFrame:
     return counts.count_visible_total(_store(spark, folder))
 
 
-def rebuild_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Recount and overwrite the counts table; returns the table as written."""
-    out = run_dir(spark, "counts")
+def rebuild_counts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Recount every registered source and ``all`` and overwrite the counts
+    table at ``table`` as a whole (a new folder under the shared folder by
+    default); returns the table as written. A rerun writes the same table."""
+    out = table or run_dir(spark, "counts")
     counts.rebuild_counts(_store(spark, folder), _feeds(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -97,3 +97,25 @@ def test_outbox_escapes_inserted_fields(spark):
     assert msg.subject == "ACME - Hello <b>"
     assert "A &amp; B" in msg.html_body and "&quot;2&quot;" in msg.html_body
     assert msg.html_body.endswith("<p>body</p>")
+
+
+def test_unreadable_snapshot_files_are_reported(spark, sf001):
+    out = run_dir(spark, f"unreadable-{uuid.uuid4().hex}")
+    jobs.read_snapshots(spark, sf001, report=out)
+    reported = {r.snapshot for r in spark.read.parquet(out).collect()}
+    bodies = {r.snapshot: r.body for r in read_table(spark, sf001, "snapshot_files").collect()}
+    invalid = set()
+    for name, body in bodies.items():
+        try:
+            if not isinstance(json.loads(body), list):
+                invalid.add(name)
+        except ValueError:
+            invalid.add(name)
+    assert reported == invalid and invalid
+
+
+def test_rebuild_counts_overwrites_the_table(spark, sf001):
+    table = run_dir(spark, f"counts-{uuid.uuid4().hex}")
+    first = sorted(map(tuple, jobs.rebuild_counts(spark, sf001, table).collect()))
+    second = sorted(map(tuple, jobs.rebuild_counts(spark, sf001, table).collect()))
+    assert first == second and ("all",) == tuple(r[0] for r in first if r[0] == "all")
