@@ -138,23 +138,38 @@ def run_ingest(
 
     Tables under ``out``: ``posts`` (partitioned by day), ``staging``,
     ``rejects``, ``counts``, ``report``, ``json`` (snapshots), ``search`` and
-    ``outbox``. Posts already in ``out/posts`` count as stored.
+    ``outbox``. Posts already in ``out/posts`` count as stored. Running a
+    batch id again replays it from its staged posts: every sink is rewritten
+    or appended to idempotently, so a run that failed part way is finished
+    without storing, counting or mailing a post twice.
     ``snapshot_format`` is ``array`` (one JSON array per snapshot) or
     ``lines`` (ordered JSON Lines parts, for snapshots too large for one
     task); a folder keeps one form across runs.
     """
     batch = batch_id or f"{as_of}-{params.lookback_days(days)}"
     posts_path = f"{out}/posts"
+    stage = f"{out}/staging/batch={batch}"
     existing = _posts_table(spark, posts_path)
+    # A batch whose new posts were staged by an earlier attempt is a replay:
+    # its sinks are driven from that copy, and its posts do not count as
+    # stored before it, so every sink sees the batch as the first attempt did.
+    replay = _posts_table(spark, f"{stage}/posts")
+    before = existing
+    if replay is not None and existing is not None:
+        before = existing.join(replay.select("guid", "timest"), ["guid", "timest"], "left_anti")
     store = inputs.store
-    if existing is not None:
-        store = store.unionByName(existing.drop("day"), allowMissingColumns=True)
+    if before is not None:
+        store = store.unionByName(before.drop("day"), allowMissingColumns=True)
     inputs = IngestInputs(inputs.polls, inputs.fetches, store, inputs.feeds, inputs.lexicon, inputs.snapshot_files)
 
     parsed = feeds.parse_polls(inputs.polls).persist(StorageLevel.MEMORY_AND_DISK)
-    stage = f"{out}/staging/batch={batch}"
-    fresh_posts, missing = new_posts(parsed, inputs, as_of, days, f"{stage}/steps")
-    staged = _stage(fresh_posts, f"{stage}/posts")
+    if replay is None:
+        fresh_posts, missing = new_posts(parsed, inputs, as_of, days, f"{stage}/steps")
+        staged = _stage(fresh_posts, f"{stage}/posts")
+    else:
+        staged = replay
+        pages = spark.read.parquet(f"{stage}/steps/pages")
+        missing = pages.where(F.col("page_status") == ingest.MISSING).drop("html")
 
     to_add = staged
     if existing is not None:

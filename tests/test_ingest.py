@@ -147,3 +147,19 @@ def test_two_runs_publish_snapshots_in_both_forms(spark, sf001):
         for name, objs in rows.items():
             times = [int(t) for t, _ in objs]
             assert times == sorted(times, reverse=True), name
+
+
+def test_replaying_a_batch_drives_every_sink_from_its_staged_posts(spark, sf001):
+    from feedloom.plans import ingest as plan
+    from feedloom.session import run_dir
+
+    inputs = jobs._inputs(spark, sf001)
+    out = run_dir(spark, "test-replay")
+    first = sorted(map(tuple, plan.run_ingest(spark, inputs, out, AS_OF, DAYS, send_mail=True, batch_id="b1").collect()))
+    report = sorted(map(tuple, spark.read.parquet(f"{out}/report/batch=b1").collect()))
+    replay = sorted(map(tuple, plan.run_ingest(spark, inputs, out, AS_OF, DAYS, send_mail=True, batch_id="b1").collect()))
+    assert first and replay == first
+    assert spark.read.parquet(f"{out}/posts").count() == len(first)
+    assert spark.read.parquet(f"{out}/outbox").count() == len(first)
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/report/batch=b1").collect())) == report
+    assert spark.read.json(f"{out}/search/batch=b1").count() == len({r[0] for r in first})
