@@ -104,3 +104,44 @@ def test_unique_polls(spark, folder):
         seen_max = r["polled_at"] if seen_max is None else max(seen_max, r["polled_at"])
     got = {r.poll_id: [r.arrival, r.deliveries, r.late] for r in jobs.unique_polls(spark, folder).collect()}
     assert got == {k: v for k, v in want.items()}
+
+
+def test_increment_counts_add_each_stored_post_once(spark, data_dir):
+    from feedloom.operators import counts
+    from feedloom.plans import ingest as plan
+    from feedloom.session import run_dir
+
+    folder = f"{data_dir}/sf0.01"
+    inputs = jobs._inputs(spark, folder)
+    added = plan.run_ingest(spark, inputs, run_dir(spark, "test-increments"), params.DEFAULT_AS_OF, 7).collect()
+    stored = {}
+    for r in read_table(spark, folder, "post_store").collect():
+        if r.timest == 0:
+            stored[r.guid] = stored.get(r.guid, 0) + (r.articlecount or 0)
+    want = dict(stored)
+    want.setdefault("all", 0)
+    for p in added:
+        want[p.blogsource] = want.get(p.blogsource, 0) + 1
+        want["all"] += 1
+    got = {r.blogsource: r.articlecount for r in counts.increment_counts(inputs.store, spark.createDataFrame(added)).collect()}
+    assert added and got == want
+
+
+def test_reject_summary(spark, folder):
+    parsed = _parsed(spark, folder)
+    checked = E.validate_entries(parsed).collect()
+    want = {}
+
+    def add(source, reason, guid):
+        rows, guids = want.get((source, reason), (0, set()))
+        want[(source, reason)] = (rows + 1, guids | ({guid} if guid is not None else set()))
+
+    for r in checked:
+        if r.reject_reason is not None:
+            add(r.blogsource, r.reject_reason, r.guid)
+    for r in jobs.attach_pages(spark, folder).collect():
+        if r.page_status == "missing":
+            winner = [w for w in jobs.last_write_wins(spark, folder).collect() if (w.guid, w.timest) == (r.guid, r.timest)][0]
+            add(winner.blogsource, "page_missing", r.guid)
+    got = {(r.blogsource, r.reason): (r.n_rows, r.n_guids) for r in jobs.reject_summary(spark, folder).collect()}
+    assert got == {k: (n, len(g)) for k, (n, g) in want.items()}
