@@ -39,7 +39,7 @@ class IngestInputs:
     snapshot_files: DataFrame
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
+def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once under ``path`` and continue from the written copy.
 
     Later steps read the copy instead of recomputing the plan that made it,
@@ -57,12 +57,12 @@ def enrich(posts: DataFrame, fetches: DataFrame, lexicon: DataFrame, stage: str)
     The posts with their pages, and then the records with their text, are
     staged under ``stage`` so that every later step reads them once.
     """
-    attached = _stage(ingest.attach_pages(posts, fetches), f"{stage}/pages")
+    attached = stage_table(ingest.attach_pages(posts, fetches), f"{stage}/pages")
     missing = attached.where(F.col("page_status") == ingest.MISSING).drop("html")
     ok = attached.where(F.col("page_status") == ingest.OK)
     pages = ok.select(F.col("link").alias("url"), "fetched_at", "html").dropDuplicates(["url", "fetched_at"])
     extracted = content.main_content(pages).select(F.col("url").alias("link"), "fetched_at", "rawhtml")
-    records = _stage(
+    records = stage_table(
         ok.drop("html")
         .join(extracted, ["link", "fetched_at"], "left")
         .select(*ingest.record_columns(), "rawhtml", H.html_to_text(F.col("rawhtml")).alias("fulltxt")),
@@ -112,7 +112,7 @@ def _posts_table(spark: SparkSession, path: str) -> DataFrame | None:
 ARRAY, LINES = "array", "lines"
 
 
-def _published_snapshots(spark: SparkSession, path: str, initial: DataFrame, snapshot_format: str) -> DataFrame:
+def published_snapshots(spark: SparkSession, path: str, initial: DataFrame, snapshot_format: str) -> DataFrame:
     """Rows of the snapshots published under ``path`` by earlier runs, or of
     the ``initial`` snapshot files before the first run."""
     try:
@@ -165,7 +165,7 @@ def run_ingest(
     parsed = feeds.parse_polls(inputs.polls).persist(StorageLevel.MEMORY_AND_DISK)
     if replay is None:
         fresh_posts, missing = new_posts(parsed, inputs, as_of, days, f"{stage}/steps")
-        staged = _stage(fresh_posts, f"{stage}/posts")
+        staged = stage_table(fresh_posts, f"{stage}/posts")
     else:
         staged = replay
         pages = spark.read.parquet(f"{stage}/steps/pages")
@@ -184,13 +184,13 @@ def run_ingest(
     ingest.feed_run_report(parsed, inputs.store, as_of, days).write.mode("overwrite").parquet(f"{out}/report/batch={batch}")
 
     json_path = f"{out}/json"
-    old = _published_snapshots(spark, json_path, inputs.snapshot_files, snapshot_format)
+    old = published_snapshots(spark, json_path, inputs.snapshot_files, snapshot_format)
     delta = publish.snapshot_delta(publish.snapshot_rows(stored_now, as_of, days), old)
     # Staged first: the published folder is read above and rewritten here.
     if snapshot_format == LINES:
-        publish.write_snapshot_lines(_stage(publish.refreshed_rows(old, delta), f"{stage}/snapshots"), json_path)
+        publish.write_snapshot_lines(stage_table(publish.refreshed_rows(old, delta), f"{stage}/snapshots"), json_path)
     else:
-        publish.write_snapshot_files(_stage(publish.refresh_snapshots(old, delta), f"{stage}/snapshots"), json_path)
+        publish.write_snapshot_files(stage_table(publish.refresh_snapshots(old, delta), f"{stage}/snapshots"), json_path)
 
     publish.search_documents(staged).write.mode("overwrite").json(f"{out}/search/batch={batch}")
 
