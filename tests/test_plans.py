@@ -39,3 +39,19 @@ def test_next_page_pushes_the_cursor(spark, sf001):
     plan = _plan(jobs.next_page(spark, sf001, ct=1709000000, cg="g"))
     assert "LessThanOrEqual(timest,1709000000)" in plan
     assert "TakeOrderedAndProject(limit=26" in plan
+
+
+def test_known_guid_scan_reads_three_columns_with_the_cutoff_pushed(spark, sf001):
+    from feedloom import params
+
+    plan = _plan(jobs.known_guids(spark, sf001))
+    assert "ReadSchema: struct<guid:string,timest:bigint,visible:string>" in plan
+    assert f"GreaterThan(timest,{params.cutoff(params.DEFAULT_AS_OF, 1)})" in plan
+
+
+def test_upsert_rewrites_days_by_range_not_by_hash(spark):
+    from feedloom.plans import store as posts_table
+
+    rows = spark.createDataFrame([("g", 1706659200, "s")], "guid string, timest bigint, blogsource string")
+    plan = _plan(posts_table._clustered(posts_table.with_day(rows)))
+    assert "rangepartitioning(day" in plan
