@@ -514,10 +514,13 @@ def stream_counts(spark: SparkSession, folder: str, days=1) -> DataFrame:
 
 def stream_snapshots(spark: SparkSession, folder: str, days=1) -> DataFrame:
     """Snapshots rewritten while the polls stream in, as finally written."""
+    from pyspark.errors import AnalysisException
+
     out = _run_stream_ingest(spark, folder, days, with_snapshots=True)
     try:
         return _read_back_snapshots(spark, f"{out}/json")
-    except Exception:
+    except AnalysisException:
+        # No micro-batch stored a post, so no snapshot was rewritten.
         return spark.createDataFrame([], "snapshot string, path string, n_rows bigint, body string")
 
 
