@@ -55,3 +55,10 @@ def test_upsert_rewrites_days_by_range_not_by_hash(spark):
     rows = spark.createDataFrame([("g", 1706659200, "s")], "guid string, timest bigint, blogsource string")
     plan = _plan(posts_table._clustered(posts_table.with_day(rows)))
     assert "rangepartitioning(day" in plan
+
+
+def test_detail_versions_use_no_window_per_guid(spark, sf001):
+    # The only window left sums one row per sorted partition into offsets.
+    plan = _plan(jobs.post_detail_many(spark, sf001))
+    assert "windowspecdefinition(guid" not in plan
+    assert "windowspecdefinition(_pid" in plan
