@@ -99,9 +99,12 @@ def fetch_urls(
     """
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
     salt = F.pmod(F.xxhash64("url"), F.lit(HOST_SPLITS))
+    # An explicit task count: the rows are tiny but each costs a request, and
+    # adaptive execution would merge a small shuffle into very few tasks.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_host = (
         distinct.withColumn("_host", host_of(F.col("url")))
-        .repartition("_host", salt)
+        .repartition(tasks, "_host", salt)
         .sortWithinPartitions("_host")
     )
     return by_host.select("url").mapInPandas(_fetch_batches(transport, pauses, sleep), FETCHED)

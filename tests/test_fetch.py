@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from feedloom import jobs, params
 from feedloom.operators import ingest
 from feedloom.sources import feeds, fetch
@@ -70,3 +72,13 @@ def test_fetch_queue_matches_rule(spark, sf001):
         if tries:
             assert (got[url].last_attempt_at, got[url].last_status) == max(tries, key=lambda t: t[0])
     assert all(isinstance(r.first_seen, dt.datetime) for r in got.values())
+
+
+def test_a_busy_host_is_split_over_several_tasks(spark):
+    urls = spark.createDataFrame([(f"https://busy.example/{i}",) for i in range(200)], "url string")
+    fetched = fetch.fetch_urls(urls, transport=lambda u: (200, "x"), pauses=())
+    plan = fetched._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_host" in plan and "xxhash64(url" in plan
+    tasks = fetched.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert 1 < tasks <= fetch.HOST_SPLITS
+    assert fetched.count() == 200
