@@ -11,6 +11,7 @@ from feedloom import jobs
 from feedloom.operators import ingest, publish
 from feedloom.plans import store as posts_table
 from feedloom.session import run_dir
+from feedloom.sources import snapshots
 from feedloom.sources.snapshots import SNAPSHOT_FIELDS
 from feedloom.tables import read_table
 
@@ -119,3 +120,15 @@ def test_rebuild_counts_overwrites_the_table(spark, sf001):
     first = sorted(map(tuple, jobs.rebuild_counts(spark, sf001, table).collect()))
     second = sorted(map(tuple, jobs.rebuild_counts(spark, sf001, table).collect()))
     assert first == second and ("all",) == tuple(r[0] for r in first if r[0] == "all")
+
+
+def test_only_array_bodies_are_read(spark):
+    # Made-up snapshot files: an array, a lone object, a cut-off array and an empty array.
+    files = spark.createDataFrame(
+        [("json/a.json", "a", '[{"timest": "2", "guid": "g"}]'), ("json/b.json", "b", '{"timest": "1", "guid": "h"}'),
+         ("json/c.json", "c", '[{"timest": "3"}'), ("json/d.json", "d", " [ ] ")],
+        "path string, snapshot string, body string",
+    ).selectExpr("*", "timestamp'2024-03-01 00:00:00' AS written_at")
+    rows = [(r.snapshot, r.pos, r.timest, r.guid) for r in snapshots.read_snapshots(files).collect()]
+    assert rows == [("a", 0, "2", "g")]
+    assert {r.snapshot for r in snapshots.unreadable_snapshots(files).collect()} == {"b", "c"}
