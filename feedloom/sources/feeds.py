@@ -30,13 +30,13 @@ ATOM_NAMESPACE = "http://www.w3.org/2005/Atom"
 # except in descriptions).
 RSS_SCHEMA = (
     "struct<channel: struct<item: array<struct<guid: string, pubDate: string, link: string, title: string, "
-    "description: string, `dc:creator`: string, author: string, category: array<string>>>>, "
+    "description: string, `dc:creator`: array<string>, author: array<string>, category: array<string>>>>, "
     "_corrupt_record: string>"
 )
 ATOM_SCHEMA = (
     "struct<entry: array<struct<id: string, updated: string, published: string, "
     "link: array<struct<_href: string, _rel: string>>, title: string, summary: string, content: string, "
-    "author: struct<name: string>, category: array<struct<_term: string>>>>, _corrupt_record: string>"
+    "author: array<struct<name: string>>, category: array<struct<_term: string>>>>, _corrupt_record: string>"
 )
 ANY_SCHEMA = "struct<_corrupt_record: string>"
 
@@ -62,7 +62,9 @@ def _trimmed(c: Column) -> Column:
 
 def _rss_entries(doc: Column) -> Column:
     def entry(item):
-        author = F.coalesce(item.getField("dc:creator"), item["author"])
+        # The first creator, else the first author element.
+        first = F.lit(1)
+        author = F.coalesce(F.try_element_at(item.getField("dc:creator"), first), F.try_element_at(item["author"], first))
         return F.struct(
             _trimmed(item["guid"]).alias("guid"), _trimmed(item["pubDate"]).alias("updated"),
             _trimmed(item["link"]).alias("link"), _trimmed(item["title"]).alias("title"),
@@ -80,7 +82,8 @@ def _atom_entries(doc: Column) -> Column:
         return F.struct(
             _trimmed(e["id"]).alias("guid"), _trimmed(F.coalesce(e["updated"], e["published"])).alias("updated"),
             _trimmed(F.try_element_at(article, F.lit(1))["_href"]).alias("link"), _trimmed(e["title"]).alias("title"),
-            F.coalesce(e["summary"], e["content"]).alias("description"), _trimmed(e["author"]["name"]).alias("author"),
+            F.coalesce(e["summary"], e["content"]).alias("description"),
+            _trimmed(F.try_element_at(e["author"], F.lit(1))["name"]).alias("author"),
             terms.alias("terms"),
         )
 

@@ -122,3 +122,19 @@ def test_spark_parse_equals_strict_parser(spark, data_dir):
             feed_kinds = (REF_RSS, REF_ATOM)
             assert got_kind[pid] == kind or (kind not in feed_kinds and got_kind[pid] not in feed_kinds), pid
         assert got == want
+
+
+def test_first_author_wins(spark):
+    from strict_feed_parser import parse_document
+
+    # Made-up documents whose entries name several authors.
+    rss = ('<rss version="2.0" xmlns:dc="http://purl.org/dc/elements/1.1/"><channel>'
+           '<item><guid>a</guid><dc:creator>Ann</dc:creator><dc:creator>Bo</dc:creator><author>x@y</author></item>'
+           '<item><guid>b</guid><author>first@y</author><author>second@y</author></item></channel></rss>')
+    atom = ('<feed xmlns="http://www.w3.org/2005/Atom"><entry><id>c</id>'
+            '<author><name>Cy</name></author><author><name>Di</name></author></entry></feed>')
+    at = dt.datetime(2024, 1, 3)
+    df = spark.createDataFrame([(1, "s", "u", at, 200, rss), (2, "s", "u", at, 200, atom)], FEED_POLLS)
+    got = {r.guid: r.author for r in feeds.parse_feed_entries(df).collect()}
+    want = {e["guid"]: e["author"] for doc in (rss, atom) for e in parse_document(doc)[1]}
+    assert got == want == {"a": "Ann", "b": "first@y", "c": "Cy"}
