@@ -33,7 +33,9 @@ LONGEST = 4  # shared shingles asked for at most
 FREQUENT = 16  # occurrences in prefixes that make a shingle frequent
 KNOWN_FREQUENT = 1_000_000  # frequent shingles whose counts all tasks know; others only cost more comparisons
 COMPARING = 20  # cost of comparing a pair against that of meeting it in a list
-STAR_ROUNDS = 4
+STAR_ROUNDS = 2
+PAIRS_A_ROW = 40  # pairs in lists, for each of their rows, that are examined without connecting copies first
+SENT_IDS = 1_000_000  # document ids sent to all tasks at most; more are joined by a shuffle
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -140,9 +142,12 @@ def _similar(pairs: DataFrame, members: DataFrame, documents: DataFrame, size: i
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = members.join(involved, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(documents, "doc_id")
+    members.join(involved, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{folder}/involved")
+    involved = spark.read.parquet(f"{folder}/involved")
+    # Few ids are sent to the texts, so that texts without a pair are not moved.
+    involved = F.broadcast(involved) if involved.count() <= SENT_IDS else involved
     # A repeated id may come with another text; the node is hashed again below.
-    texts.select("node", "text").write.parquet(f"{folder}/texts")
+    documents.join(involved, "doc_id").select("node", "text").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
@@ -177,7 +182,8 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     members = spark.read.parquet(f"{folder}/members")
 
     known = _frequent(documents, size, percent)
-    rows = _prefixes(documents, size, percent, known)
+    _prefixes(documents, size, percent, known).write.parquet(f"{folder}/prefixes")
+    rows = spark.read.parquet(f"{folder}/prefixes")
     rows.groupBy("shingle").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo != hi").select("shingle").write.parquet(f"{folder}/shared")
     rows.join(spark.read.parquet(f"{folder}/shared"), "shingle").distinct().write.parquet(f"{folder}/lists")
     lists = spark.read.parquet(f"{folder}/lists")
@@ -197,20 +203,23 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         work = heads.agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("pairs")).first()
         if not work["rows"]:
             break
-        last = turn == STAR_ROUNDS or work["pairs"] <= 16 * work["rows"]
+        last = turn == STAR_ROUNDS or work["pairs"] <= PAIRS_A_ROW * work["rows"]
         if last:
             left = named.join(heads.select("shingle"), "shingle")
             right = left.select("shingle", F.col("node").alias("b"), F.col("asked").alias("asked_b"), F.col("label").alias("label_b"))
             met = left.withColumnRenamed("node", "a").join(right, "shingle").where("a < b and label != label_b")
-            pairs = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min(F.least("asked", "asked_b")).alias("least")).where("n >= least")
+            pairs = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.first("asked").alias("asked_a"), F.first("asked_b").alias("asked_b"))
+            # What both hold of the shorter order is in both prefixes, so at most the rest of one set can be shared besides.
+            rest = F.greatest(*(F.ceil(F.col(f"n_{x}") * percent / 100) - F.col(f"asked_{x}") for x in "ab"))
+            enough = (F.col("n") >= F.least("asked_a", "asked_b")) & ((F.col("n") + rest) * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
         else:
             # A shortcut only: near copies share most of their prefixes, and pairs left out here are examined at the end.
             met = named.join(heads, "shingle").where("label != hub_label")
-            pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).groupBy("a", "b").agg(
-                F.count(F.lit(1)).alias("n")).where(F.col("n") >= LONGEST)
+            pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+            enough = 12 * F.col("n") >= F.least("n_a", "n_b")
         sizes = members.groupBy("node").agg(F.max("n_shingles").alias("n"))
-        pairs = pairs.select("a", "b").join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(
-            (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
+        pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(
+            enough & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         found = _similar(pairs, members, documents, size, percent, f"{folder}/turn{turn}")
