@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import params
-from feedloom.operators import content, counts, entities, ingest, publish, reads
+from feedloom.operators import activity, content, counts, entities, ingest, publish, reads
 from feedloom.operators import entries as E
 from feedloom.plans import ingest as plan
 from feedloom.plans import store as posts_table
@@ -451,9 +451,13 @@ def _inputs(spark, folder) -> plan.IngestInputs:
     )
 
 
-def ingest_batch(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1, send_mail: bool = False) -> DataFrame:
-    """One full ingest run into a new output folder; returns its new posts."""
-    return plan.run_ingest(spark, _inputs(spark, folder), run_dir(spark, "ingest"), as_of, days, send_mail)
+def ingest_batch(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1, send_mail: bool = False,
+                 out: str | None = None) -> DataFrame:
+    """One full ingest run into ``out``, by default a new folder; returns its new posts.
+
+    Runs into the same folder build on one another.
+    """
+    return plan.run_ingest(spark, _inputs(spark, folder), out or run_dir(spark, "ingest"), as_of, days, send_mail)
 
 
 def increment_counts(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
@@ -464,13 +468,30 @@ def increment_counts(spark: SparkSession, folder: str, as_of: int = params.DEFAU
 
 
 def notification_outbox(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1,
-                        recipient: str = publish.DEFAULT_RECIPIENT) -> DataFrame:
+                        recipient: str = publish.DEFAULT_RECIPIENT, sender: str = publish.DEFAULT_SENDER) -> DataFrame:
     """Run an ingest with mail enabled and return the outbox it appended to."""
     out = run_dir(spark, "ingest")
-    plan.run_ingest(spark, _inputs(spark, folder), out, as_of, days, send_mail=True, recipient=recipient)
+    plan.run_ingest(spark, _inputs(spark, folder), out, as_of, days, send_mail=True, recipient=recipient, sender=sender)
     return spark.read.parquet(f"{out}/outbox")
 
 
+# Feeds over time -------------------------------------------------------------
+
+def feed_activity(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
+    """Posts per source and day, and how long each source has been quiet."""
+    return activity.feed_activity(_store(spark, folder), as_of)
+
+
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls so far apart that entries in between may have been missed."""
+    return activity.feed_gaps(feeds.entries(_parsed(spark, folder)))
+
+
+def tag_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags by week, the fastest rising first."""
+    return activity.tag_trends(_store(spark, folder))
+
+
 # Streaming -----------------------------------------------------------------
 
 def _stream_context(spark, folder, out, days, with_snapshots=False):
@@ -504,9 +525,9 @@ def stream_counts(spark: SparkSession, folder: str, days=1) -> DataFrame:
     from feedloom.streaming import ingest as S
 
     out = _run_stream_ingest(spark, folder, days)
-    query = S.start_counts(spark, out, spark.read.parquet(f"{out}/posts").schema)
+    query = S.start_counts(spark, out)
     query.awaitTermination()
-    totals = spark.read.parquet(f"{out}/counts")
+    totals = spark.read.schema("blogsource string, articlecount bigint").parquet(f"{out}/counts") if S.has_counts(spark, out) else spark.createDataFrame([], "blogsource string, articlecount bigint")
     anchor = spark.range(1).select(F.lit(params.ALL).alias("blogsource"), F.lit(0).cast("bigint").alias("articlecount"))
     missing_all = anchor.join(totals, "blogsource", "left_anti")
     return totals.select("blogsource", F.col("articlecount").cast("bigint")).unionByName(missing_all)

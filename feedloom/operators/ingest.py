@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from feedloom import params
 from feedloom.functions import dates, text
 from feedloom.operators import entries as E
-from feedloom.operators.joins import sized
 from feedloom.sources import feeds
 from feedloom.sources.posts import post_rows
 
@@ -39,12 +38,12 @@ def new_entries(parsed: DataFrame, store: DataFrame, as_of: int = params.DEFAULT
     """
     known = known_guids(store, as_of, days, visible_only=False)
     fresh = E.fresh(E.valid_entries(parsed), as_of, days)
-    return fresh.join(sized(known), "guid", "left_anti")
+    return fresh.join(known, "guid", "left_anti")
 
 
 def _registry_rank(rows: DataFrame, feeds_df: DataFrame) -> DataFrame:
     ranks = feeds_df.select("blogsource", F.col("line_no").alias("_line"))
-    return rows.join(sized(ranks), "blogsource", "left").withColumn("_line", F.coalesce("_line", F.lit(-1)))
+    return rows.join(ranks, "blogsource", "left").withColumn("_line", F.coalesce("_line", F.lit(-1)))
 
 
 def last_write_wins(rows: DataFrame, feeds_df: DataFrame, keep=None) -> DataFrame:
@@ -69,7 +68,7 @@ def latest_pages(fetches: DataFrame, links: DataFrame | None = None) -> DataFram
     """
     ok = fetches.where((F.col("http_status") == 200) & F.col("html").isNotNull())
     if links is not None:
-        ok = ok.join(sized(links.select(F.col("link").alias("url")).distinct()), "url", "left_semi")
+        ok = ok.join(links.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
     latest = F.max_by(F.struct("fetched_at", "html"), F.col("fetched_at"))
     return ok.groupBy("url").agg(latest.alias("p")).select("url", "p.fetched_at", "p.html")
 
@@ -128,7 +127,7 @@ def edited_entries(parsed: DataFrame, store: DataFrame, as_of: int = params.DEFA
     versions = keys.join(stored, "guid").where(other_time).select("guid", "timest", "prev_timest")
     known = known_guids(store, as_of, days, visible_only=False).withColumn("_known", F.lit(True))
     is_fresh = F.col("timest") > F.lit(params.cutoff(as_of, days))
-    return versions.join(sized(known), "guid", "left").select(
+    return versions.join(known, "guid", "left").select(
         "guid", "timest", "prev_timest",
         F.when(~is_fresh, F.lit("stale"))
         .when(F.col("_known").isNull(), F.lit("new_version"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from feedloom import params
 from feedloom.functions import text as X
-from feedloom.operators.joins import sized
 from feedloom.sources.order import ranked_within
 from feedloom.sources.posts import non_counter_rows, post_rows
 from feedloom.sources.snapshots import SNAPSHOT_FIELDS, SNAPSHOT_ITEMS_CTE
@@ -86,7 +85,7 @@ def changed_snapshots(delta: DataFrame) -> DataFrame:
 def refreshed_rows(old: DataFrame, delta: DataFrame) -> DataFrame:
     """Ranked rows of the snapshots that gained a row (and ``all``)."""
     changed = changed_snapshots(delta)
-    keep_old = old.join(sized(changed), "snapshot", "left_semi")
+    keep_old = old.join(changed, "snapshot", "left_semi")
     return merge_snapshot(keep_old, delta)
 
 

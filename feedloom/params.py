@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 SECONDS_PER_DAY = 86400
 
 # The default clock of an ingest run: 2024-04-01 00:00 UTC, in epoch seconds.
@@ -32,7 +34,7 @@ def lookback_days(days) -> int:
         return days if days <= MAX_LOOKBACK_DAYS else 1
     if isinstance(days, str):
         text = days.strip()
-        if text.lstrip("+-").isdigit():
+        if re.fullmatch(r"[+-]?[0-9]+", text):
             value = int(text)
             return value if value <= MAX_LOOKBACK_DAYS else 1
     return 1

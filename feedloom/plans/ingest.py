@@ -22,7 +22,7 @@ from feedloom.functions import html as H
 from feedloom.functions import text as X
 from feedloom.operators import content, counts, entities, ingest, publish
 from feedloom.operators import entries as E
-from feedloom.operators.joins import sized
+from feedloom.plans.store import same_days
 from feedloom.sources import feeds, snapshots
 from feedloom.tables import POST_COLUMNS
 
@@ -113,14 +113,19 @@ ARRAY, LINES = "array", "lines"
 
 
 def published_snapshots(spark: SparkSession, path: str, initial: DataFrame, snapshot_format: str) -> DataFrame:
-    """Rows of the snapshots published under ``path`` by earlier runs, or of
-    the ``initial`` snapshot files before the first run."""
+    """Rows of every published snapshot: as earlier runs wrote it under
+    ``path``, or else as in the ``initial`` files. Runs write only the
+    snapshots that they change."""
+    first = snapshots.read_snapshots(initial)
     try:
+        names = spark.read.text(path).select(F.col("snapshot").cast("string").alias("snapshot")).distinct()
         if snapshot_format == LINES:
-            return snapshots.read_snapshot_lines(spark, path)
-        return snapshots.read_snapshots(snapshots.read_written_snapshots(spark, path))
+            written = snapshots.read_snapshot_lines(spark, path)
+        else:
+            written = snapshots.read_snapshots(snapshots.read_written_snapshots(spark, path))
     except AnalysisException:
-        return snapshots.read_snapshots(initial)
+        return first
+    return written.unionByName(first.join(names, "snapshot", "left_anti"))
 
 
 def run_ingest(
@@ -131,6 +136,7 @@ def run_ingest(
     days=1,
     send_mail: bool = False,
     recipient: str = publish.DEFAULT_RECIPIENT,
+    sender: str = publish.DEFAULT_SENDER,
     batch_id: str | None = None,
     snapshot_format: str = ARRAY,
 ) -> DataFrame:
@@ -173,7 +179,7 @@ def run_ingest(
 
     to_add = staged
     if existing is not None:
-        to_add = staged.join(existing.select("guid", "timest", "day"), ["guid", "timest", "day"], "left_anti")
+        to_add = staged.join(same_days(existing, staged).select("guid", "timest", "day"), ["guid", "timest", "day"], "left_anti")
     to_add.select(*NEW_POST_COLUMNS).write.mode("append").partitionBy("day").parquet(posts_path)
 
     rejects(parsed, missing).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch}")
@@ -195,11 +201,11 @@ def run_ingest(
     publish.search_documents(staged).write.mode("overwrite").json(f"{out}/search/batch={batch}")
 
     if send_mail:
-        messages = publish.notification_outbox(staged, recipient=recipient)
+        messages = publish.notification_outbox(staged, sender, recipient)
         outbox_path = f"{out}/outbox"
         sent = _posts_table(spark, outbox_path)
         if sent is not None:
-            messages = messages.join(sized(sent.select("guid", "timest", "recipient")), ["guid", "timest", "recipient"], "left_anti")
+            messages = messages.join(sent.select("guid", "timest", "recipient"), ["guid", "timest", "recipient"], "left_anti")
         messages.write.mode("append").parquet(outbox_path)
 
     parsed.unpersist()

@@ -52,6 +52,38 @@ ENTRY_TYPE = (
 _ROOT_TAG = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:(?:<!--(?s:.*?)-->|<!DOCTYPE[^>]*>|<\?[^>]*\?>)\s*)*(<([A-Za-z_][\w.:-]*)[^>]*>)"
 
 
+# What may follow the root element, and a root that ends a second time.
+_ENDS_WELL = r"(?s)(?:</[\w.:-]+\s*>|/>)(?:\s|<!--(?:(?!-->).)*-->|<\?(?:(?!\?>).)*\?>)*\z"
+_HIDDEN = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->"
+_ROOT_END = r"</(?:rss|feed)\s*>"
+_CREATOR_NAMESPACE = "http://purl.org/dc/elements/1.1/"
+
+
+def _plain_names(body: Column) -> Column:
+    """The body without a byte-order mark and with the usual element names, in an array of one.
+
+    An Atom root may give all elements a prefix, and the Dublin Core elements
+    may have another prefix than ``dc``. Each step reads the body before it
+    several times; as an array element it is computed once.
+    """
+    def unprefixed(text):
+        prefix = F.regexp_extract(_root(text)[0], r"^([\w.-]+):feed$", 1)
+        return F.when(prefix != "", F.regexp_replace(text, F.concat(F.lit("<(/?)"), prefix, F.lit(":")), F.lit("<$1"))).otherwise(text)
+
+    def with_creator(text):
+        prefix = F.regexp_extract(_root(text)[1], rf"""xmlns:([\w.-]+)\s*=\s*["']{_CREATOR_NAMESPACE}""", 1)
+        renamed = F.regexp_replace(text, F.concat(F.lit("<(/?)"), prefix, F.lit(r":creator\b")), F.lit("<$1dc:creator"))
+        return F.when((prefix != "") & (prefix != "dc"), renamed).otherwise(text)
+
+    return F.transform(F.transform(F.array(F.regexp_replace(body, "^\\x{FEFF}", "")), unprefixed), with_creator)
+
+
+def _one_root(body: Column) -> Column:
+    """Nothing but space, comments and instructions follows the root element."""
+    twice = (F.regexp_count(body, F.lit(_ROOT_END)) > 1) & (F.regexp_count(F.regexp_replace(body, _HIDDEN, ""), F.lit(_ROOT_END)) > 1)
+    return body.rlike(_ENDS_WELL) & ~twice
+
+
 def _root(body: Column) -> tuple[Column, Column]:
     return F.regexp_extract(body, _ROOT_TAG, 2), F.regexp_extract(body, _ROOT_TAG, 1)
 
@@ -102,6 +134,7 @@ def parse_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     if dedupe:
         ok = distinct_polls(ok)
     extra = [c for c in ("_file", "_row") if c in polls.columns]
+    ok = ok.withColumn("body", F.explode(_plain_names(F.col("body"))))
     body = F.col("body")
     name, start_tag = _root(body)
     is_rss = name == "rss"
@@ -110,13 +143,13 @@ def parse_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     atom = F.when(is_atom, F.from_xml(body, ATOM_SCHEMA, XML_OPTIONS))
     other = F.when(~is_rss & ~is_atom, F.from_xml(body, ANY_SCHEMA, XML_OPTIONS))
     parsed = ok.select(
-        "poll_id", "blogsource", "url", "polled_at", *extra, body.isNull().alias("_empty"),
+        "poll_id", "blogsource", "url", "polled_at", *extra, body.isNull().alias("_empty"), _one_root(body).alias("_one_root"),
         is_rss.alias("_is_rss"), is_atom.alias("_is_atom"), rss.alias("_rss"), atom.alias("_atom"), other.alias("_other"),
     )
     corrupt = F.coalesce(F.col("_rss._corrupt_record"), F.col("_atom._corrupt_record"), F.col("_other._corrupt_record"))
     kind = (
         F.when(F.col("_empty"), F.lit(EMPTY_BODY))
-        .when(corrupt.isNotNull() | (F.col("_is_rss") & F.col("_rss").isNull()) | (F.col("_is_atom") & F.col("_atom").isNull()),
+        .when(corrupt.isNotNull() | ((F.col("_is_rss") | F.col("_is_atom")) & ~F.col("_one_root")) | (F.col("_is_rss") & F.col("_rss").isNull()) | (F.col("_is_atom") & F.col("_atom").isNull()),
               F.lit(NOT_WELL_FORMED))
         .when(F.col("_is_rss"), F.lit(RSS))
         .when(F.col("_is_atom"), F.lit(ATOM))

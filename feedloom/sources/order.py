@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.operators.joins import sized
 from feedloom.session import shared_dir
 
 # Rows per block when running values are computed along the table order.
@@ -28,7 +27,7 @@ def file_offsets(df: DataFrame) -> DataFrame:
 def with_positions(df: DataFrame, name: str = "position") -> DataFrame:
     """Add the 0-based table position of each row (needs ``_file``, ``_row``)."""
     return (
-        df.join(sized(file_offsets(df)), "_file")
+        df.join(file_offsets(df), "_file")
         .withColumn(name, F.col("_offset") + F.col("_row"))
         .drop("_offset")
     )
@@ -47,7 +46,7 @@ def running_max_before(df: DataFrame, value: str, name: str) -> DataFrame:
     prior = blocks.select("_file", "_block", F.max("_bmax").over(earlier).alias("_prior"))
     inside = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocked.join(sized(prior), ["_file", "_block"])
+        blocked.join(prior, ["_file", "_block"])
         .withColumn(name, F.greatest(F.col("_prior"), F.max(value).over(inside)))
         .drop("_block", "_prior")
     )
@@ -90,7 +89,7 @@ def ranked_within(df: DataFrame, groups, order, name: str = "rank") -> DataFrame
     placed = sorted_positions(df, [F.col(g) for g in groups] + list(order), "_gpos")
     starts = placed.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
     return (
-        placed.join(sized(starts), groups)
+        placed.join(starts, groups)
         .withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("int"))
         .drop("_gpos", "_start")
     )
