@@ -7,15 +7,21 @@ shingles are frequent would meet many candidates, so its prefix is lengthened
 until the expected cost stops falling, and a pair must then share as many
 shingles more before it is compared.
 
+How frequent a shingle is comes from a table of counts over all documents, in
+which several shingles share a slot. Its size is fixed, and it only decides the
+order, never whether a pair is found.
+
 Equal sets are one node from the start. Groups of near copies are first
-connected through a few hubs each, so that their members are not compared with
-one another; what remains are pairs between groups, and all of those are
-examined. Nothing but counts of frequent shingles, of bounded number, passes
-through the driver.
+connected through a few hubs each, those with the fewest shingles of their own,
+so that their members are not compared with one another; what remains are pairs
+between groups, and all of those are examined. A document that differs from a
+large group in too many shingles that nobody else has is told apart by their
+number alone.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +36,11 @@ from feedloom.session import run_dir
 WORDS = 5
 PERCENT = 80
 LONGEST = 4  # shared shingles asked for at most
-FREQUENT = 16  # occurrences in prefixes that make a shingle frequent
-KNOWN_FREQUENT = 1_000_000  # frequent shingles whose counts all tasks know; others only cost more comparisons
+SLOTS = 1 << 20  # slots of the table of shingle counts
+CHUNK = 1 << 14  # slots summed in one piece
 COMPARING = 20  # cost of comparing a pair against that of meeting it in a list
-STAR_ROUNDS = 2
-PAIRS_A_ROW = 40  # pairs in lists, for each of their rows, that are examined without connecting copies first
+STAR_ROUNDS = 1
+REMEMBERED = 1_000_000  # sets that a task remembers so as to skip copies
 SENT_IDS = 1_000_000  # document ids sent to all tasks at most; more are joined by a shuffle
 
 
@@ -53,63 +59,107 @@ def _signature(shingle_set: np.ndarray) -> int:
     return int(mix(np.array([mix(shingle_set).sum() + np.uint64(len(shingle_set))], np.uint64)).view(np.int64)[0]) or 1
 
 
-def prefix(shingle_set: np.ndarray, percent: int, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """The shingles to look for partners by, and how many a partner must share.
+def prefix(shingle_set: np.ndarray, percent: int, levels: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The shingles to look for partners by, how many a partner must share, and the last one's place in the order.
 
     With n shingles and required overlap o, similar documents share k of their
     first n - o + k; of two documents with different k, the smaller holds.
     """
     n = len(shingle_set)
     least = n - -(-percent * n // 100) + 1
-    if not len(frequent):
-        return shingle_set[:least], 1
-    at = np.minimum(np.searchsorted(frequent, shingle_set), len(frequent) - 1)
-    count = np.where(frequent[at] == shingle_set, counts[at], 1)
-    order = np.argsort(count, kind="stable")[: least + LONGEST - 1]
-    met = np.cumsum(count[order] - 1)[least - 1 :]
-    asked = np.arange(1, len(met) + 1)
-    best = int((met * (1 + COMPARING / asked)).argmin())
-    return shingle_set[order[: least + best]], best + 1
+    level = levels[shingle_set % np.uint64(SLOTS)]
+    order = np.argsort(level, kind="stable")[: least + LONGEST - 1]
+    met = np.cumsum(np.exp2(level[order] / 4) - 1)[least - 1 :]
+    best = int((met * (1 + COMPARING / np.arange(1, len(met) + 1))).argmin())
+    chosen = order[: least + best]
+    return shingle_set[chosen], best + 1, int(level[chosen[-1]]) << 56 | int(shingle_set[chosen[-1]]) >> 8
 
 
 def _members(documents: DataFrame, size: int) -> DataFrame:
-    schema = T.StructType([documents.schema["doc_id"], *T._parse_datatype_string("n_shingles long, node long").fields])
+    """``doc_id, n_shingles, node`` of every document, and rows with ``chunk, counts`` of each task's shingle counts."""
+    fields = T._parse_datatype_string("n_shingles long, node long, chunk int, counts binary").fields
+    schema = T.StructType([documents.schema["doc_id"], *fields])
 
     def sign(batches):
+        total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            sets = [(len(s), _signature(s)) for s in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x[i] for x in sets], pa.int64()) for i in (0, 1))], schema.names)
+            sets = list(shingle_sets(batch.column(1), size))
+            if sets:
+                total += np.bincount((np.concatenate(sets) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_signature(s) for s in sets], pa.int64()),
+                pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema.names)
+            kind = batch.schema.field(0).type
+        if total.any():
+            parts = [zlib.compress(part.tobytes(), 1) for part in total.reshape(-1, CHUNK)]
+            n = len(parts)
+            yield pa.RecordBatch.from_arrays([
+                pa.nulls(n, kind), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(parts, pa.binary())], schema.names)
 
     return documents.mapInArrow(sign, schema)
 
 
-def _prefixes(documents: DataFrame, size: int, percent: int, known: tuple) -> DataFrame:
-    """``shingle, node, asked`` for every shingle of every document's prefix."""
-    shared = documents.sparkSession.sparkContext.broadcast(known)
-
-    def emit(batches):
+def _levels(counts: DataFrame) -> np.ndarray:
+    """For each slot, four times the binary logarithm of how far its count is above the usual one."""
+    def add(batches):
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
-            tokens, nodes, asked = [], [], []
-            for s in shingle_sets(batch.column(0), size):
-                if len(s):
-                    first, k = prefix(s, percent, *shared.value)
-                    tokens.append(first.view(np.int64))
-                    nodes.append(np.full(len(first), _signature(s)))
-                    asked.append(np.full(len(first), k, np.int8))
-            if tokens:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (tokens, nodes, asked)], ["shingle", "node", "asked"])
+            for chunk, part in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[chunk] = total.get(chunk, 0) + np.frombuffer(zlib.decompress(part.as_py()), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["chunk", "counts"])
 
-    return documents.select("text").mapInArrow(emit, "shingle long, node long, asked byte")
+    total = np.zeros((SLOTS // CHUNK, CHUNK), np.int64)
+    for row in counts.repartition("chunk").mapInArrow(add, "chunk int, counts binary").collect():
+        total[row["chunk"]] = np.frombuffer(row["counts"], np.int64)
+    return (4 * np.log2(1 + np.maximum(total.ravel() - np.median(total), 0))).clip(0, 127).astype(np.uint8)
 
 
-def _frequent(documents: DataFrame, size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent prefix shingles of all documents and their counts, sorted by shingle."""
-    rows = _prefixes(documents, size, percent, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-    top = (rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= FREQUENT)
-           .orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toArrow())
-    shingle, n = top.column("shingle").to_numpy().astype(np.int64).view(np.uint64), top.column("n").to_numpy().astype(np.int64)
-    order = np.argsort(shingle)
-    return shingle[order], n[order]
+def _prefixes(documents: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """``node, n, asked, last, shingles`` of every document with shingles; copies within a task mostly once."""
+    shared = documents.sparkSession.sparkContext.broadcast(levels)
+
+    def emit(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            rows = []
+            for s in shingle_sets(batch.column(0), size):
+                node = _signature(s)
+                if node and node not in seen:
+                    seen.add(node)
+                    first, asked, last = prefix(s, percent, shared.value)
+                    rows.append((node, len(s), asked, last, first.view(np.int64)))
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            if rows:
+                *columns, first = zip(*rows, strict=True)
+                ends = np.cumsum([0, *map(len, first)])
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c, pa.int64()) for c in columns), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(first)))],
+                    ["node", "n", "asked", "last", "shingles"])
+
+    return documents.select("text").mapInArrow(emit, "node long, n long, asked long, last long, shingles array<long>")
+
+
+def _lists(prefixes: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Every shingle that several prefixes hold, with each node that has it there.
+
+    Up to where the shorter of two prefixes ends in the order, what both
+    documents share is in both prefixes. So a document shares at most ``most``
+    shingles with those whose prefix ends later: what others hold of its
+    prefix, and what follows. Its partners there have at most ``largest``.
+    """
+    spark = prefixes.sparkSession
+    rows = prefixes.select("node", F.posexplode("shingles").alias("place", "shingle")).repartition("shingle")
+    several = rows.groupBy("shingle").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo != hi").select("shingle")
+    rows.join(several, "shingle").distinct().write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    held = shared.groupBy("node").agg(F.count(F.lit(1)).alias("held"))
+    after = F.ceil(F.col("n") * percent / 100) - F.col("asked")
+    sides = prefixes.select("node", "n", "asked", "last", after.alias("after")).distinct().join(held, "node").withColumn("most", F.col("held") + F.col("after"))
+    largest = F.floor(F.col("most") * (100 + percent) / percent) - F.col("n")
+    shared.join(sides.withColumn("largest", largest), "node").write.parquet(f"{folder}/lists")
+    return spark.read.parquet(f"{folder}/lists")
 
 
 def connected(edges: DataFrame, folder: str) -> DataFrame:
@@ -179,47 +229,43 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "shingle-join")
     documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     _members(documents, size).write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-
-    known = _frequent(documents, size, percent)
-    _prefixes(documents, size, percent, known).write.parquet(f"{folder}/prefixes")
-    rows = spark.read.parquet(f"{folder}/prefixes")
-    rows.groupBy("shingle").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo != hi").select("shingle").write.parquet(f"{folder}/shared")
-    rows.join(spark.read.parquet(f"{folder}/shared"), "shingle").distinct().write.parquet(f"{folder}/lists")
-    lists = spark.read.parquet(f"{folder}/lists")
+    written = spark.read.parquet(f"{folder}/members")
+    members = written.where("chunk is null").select("doc_id", "n_shingles", "node")
+    levels = _levels(written.where("chunk is not null").select("chunk", "counts"))
+    _prefixes(documents, size, percent, levels).write.parquet(f"{folder}/prefixes")
+    prefixes = spark.read.parquet(f"{folder}/prefixes")
+    lists = _lists(prefixes, percent, folder)
 
     edges, labels, tried = None, None, None
+    side = ["node", "label", "n", "asked", "last", "after", "largest", "place"]
+    # Of a pair, a is the one whose prefix ends first.
+    possible = "a.label != b.label and (a.last < b.last or (a.last = b.last and a.node < b.node)) and b.n <= a.largest and 100 * least(a.n, b.n) >= {0} * greatest(a.n, b.n)".format(percent)
     for turn in range(STAR_ROUNDS + 1):
-        if labels is None:
-            named = lists.withColumn("label", F.col("node"))
-        else:
-            named = lists.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        order = F.xxhash64("node", F.lit(turn))
-        heads = named.groupBy("shingle").agg(
-            F.min_by("node", order).alias("hub"), F.min_by("label", order).alias("hub_label"), F.count(F.lit(1)).alias("n"),
-            F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi").drop("lo", "hi")
-        heads.write.parquet(f"{folder}/heads{turn}")
-        heads = spark.read.parquet(f"{folder}/heads{turn}")
-        work = heads.agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("pairs")).first()
-        if not work["rows"]:
-            break
-        last = turn == STAR_ROUNDS or work["pairs"] <= PAIRS_A_ROW * work["rows"]
-        if last:
-            left = named.join(heads.select("shingle"), "shingle")
-            right = left.select("shingle", F.col("node").alias("b"), F.col("asked").alias("asked_b"), F.col("label").alias("label_b"))
-            met = left.withColumnRenamed("node", "a").join(right, "shingle").where("a < b and label != label_b")
-            pairs = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.first("asked").alias("asked_a"), F.first("asked_b").alias("asked_b"))
-            # What both hold of the shorter order is in both prefixes, so at most the rest of one set can be shared besides.
-            rest = F.greatest(*(F.ceil(F.col(f"n_{x}") * percent / 100) - F.col(f"asked_{x}") for x in "ab"))
-            enough = (F.col("n") >= F.least("asked_a", "asked_b")) & ((F.col("n") + rest) * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
+        named = lists.withColumn("label", F.col("node")) if labels is None else lists.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        named = named.select("shingle", F.struct(*side).alias("a"), (F.col("n") - F.col("most")).alias("own"))
+        if turn < STAR_ROUNDS:
+            hubs = named.groupBy("shingle").agg(F.min_by("a", F.struct("own", F.xxhash64("a.node", F.lit(turn)))).alias("b"))
+            either = named.select("shingle", "a").join(hubs, "shingle").where("a.node != b.node")
+            swap = F.expr("a.last > b.last or (a.last = b.last and a.node > b.node)")
+            met = either.select(
+                F.col("a.node").alias("node"), F.when(swap, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(swap, F.col("a")).otherwise(F.col("b")).alias("b"))
+            counted = met.where(possible).groupBy("node", F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+            # Each node is compared with one hub, the one it shares most with; all other pairs are left to the end.
+            nearest = counted.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("pair"))
+            pairs = nearest.select("pair.a", "pair.b").distinct()
         else:
-            # A shortcut only: near copies share most of their prefixes, and pairs left out here are examined at the end.
-            met = named.join(heads, "shingle").where("label != hub_label")
-            pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-            enough = 12 * F.col("n") >= F.least("n_a", "n_b")
-        sizes = members.groupBy("node").agg(F.max("n_shingles").alias("n"))
-        pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(
-            enough & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))).select("a", "b")
+            mixed = named.groupBy("shingle").agg(F.min("a.label").alias("lo"), F.max("a.label").alias("hi"), F.min("a.n").alias("smallest")).where("lo != hi")
+            left = named.join(mixed.select("shingle", "smallest"), "shingle").where("a.largest >= smallest").select("shingle", "a")
+            # Of what a similar pair shares, the first is so early in a that enough can follow.
+            early = f"{percent} * (a.n + b.n) <= {100 + percent} * (a.n - a.place)"
+            met = left.join(named.select("shingle", F.col("a").alias("b")), "shingle").where(f"{possible} and {early}")
+            pairs = met.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
+                *[F.first(c).alias(c.replace(".", "_")) for c in ("a.n", "b.n", "a.asked", "b.asked", "a.after")])
+            sets = prefixes.groupBy("node").agg(F.first("shingles").alias("shingles"))
+            for x in "ab":
+                pairs = pairs.join(sets.toDF(x, f"{x}_first"), x)
+            pairs = pairs.withColumn("shared", F.size(F.array_intersect("a_first", "b_first"))).where((F.col("shared") >= F.least("a_asked", "b_asked")) & (
+                (F.col("shared") + F.col("a_after")) * (100 + percent) >= percent * (F.col("a_n") + F.col("b_n")))).select("a", "b")
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         found = _similar(pairs, members, documents, size, percent, f"{folder}/turn{turn}")
@@ -228,8 +274,6 @@ def link_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         edges = found if edges is None else edges.union(found)
         if not found.isEmpty():
             labels = connected(edges, f"{folder}/labels{turn}")
-        if last:
-            break
 
     known_members = members.where("node != 0")
     group = F.col("node") if labels is None else F.coalesce("label", "node")

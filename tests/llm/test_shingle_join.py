@@ -53,9 +53,9 @@ def made_up_rows():
                   (3, out[3][1]), (207, out[5][1].upper()), (None, out[40][1]), (208, "a " * 5000), (209, "a a a a a"), (210, "a a a é")]
 
 
-@pytest.mark.parametrize("frequent", [16, 2])
-def test_small_rows(spark, monkeypatch, frequent):
-    monkeypatch.setattr(J, "FREQUENT", frequent)
+@pytest.mark.parametrize("rounds", [0, 1, 2])
+def test_small_rows(spark, monkeypatch, rounds):
+    monkeypatch.setattr(J, "STAR_ROUNDS", rounds)  # without hubs, the last search must find every link
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as node").repartition(3)
     assert sorted(map(tuple, J.link_documents(docs).collect()), key=str) == expected(rows)
