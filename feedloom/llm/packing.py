@@ -5,9 +5,10 @@ many pieces there are of each length is all that the packing has to know: a
 configuration is a set of lengths that fit into one sequence together, and a
 linear program asks how often to use each configuration. It is solved on the
 length histogram by multiplicative weights: every length has a price, a
-knapsack table finds the configuration worth most, and the prices of the
-lengths it uses fall. The solution is rounded down and the pieces left over are
-packed best-fit. The histogram has at most one row per length, whatever the
+knapsack table finds the configurations worth most, and the prices of the
+lengths that are packed late rise, until the solution is close to a lower bound
+that the prices prove. It is rounded down and the pieces left over are packed
+best-fit. The histogram has at most one row per length, whatever the
 size of the corpus; pieces get their places from their rank within their length.
 """
 
@@ -107,43 +108,72 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int, with_ids:
     return documents.mapInArrow(cut, schema)
 
 
-def best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
-    """The lengths (index and number) of most value that fit together, by dynamic programming."""
-    value, chosen = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def best_values(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """The value of the best configuration for every capacity, by dynamic programming."""
+    value = np.zeros(capacity + 1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for c in range(1, capacity + 1):
-        value[c] = value[c - 1]
-        if fitting[c]:
-            worth = value[c - lengths[: fitting[c]]] + prices[: fitting[c]]
-            best = worth.argmax()
-            if worth[best] > value[c]:
-                value[c], chosen[c] = worth[best], best
-    out, c = defaultdict(int), capacity
-    while c > 0:
-        if chosen[c] < 0:
-            c -= 1
-        else:
-            out[int(chosen[c])] += 1
-            c -= lengths[chosen[c]]
+        n = fitting[c]
+        value[c] = max(value[c - 1], (value[c - lengths[:n]] + prices[:n]).max(initial=0))
+    return value
+
+
+def best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int, value: np.ndarray | None = None,
+                       left: np.ndarray | None = None) -> dict[int, int]:
+    """The lengths (index and number) of most value that fit together; of equals the longest.
+
+    ``value`` is the table of ``best_values``. With ``left``, only lengths of
+    which something is left are taken, none more often than it is left.
+    """
+    value = best_values(lengths, prices, capacity) if value is None else value
+    left = np.full(len(lengths), capacity, float) if left is None else left.copy()
+    out: dict[int, int] = defaultdict(int)
+    while n := int(np.searchsorted(lengths, capacity, "right")):
+        worth = np.where(left[:n] > 0, prices[:n] + value[capacity - lengths[:n]], -1)
+        best = n - 1 - int(worth[::-1].argmax())
+        if left[best] <= 0:
+            break
+        out[best] += 1
+        left[best] = left[best] - 1 if left[best] >= 2 else 0
+        capacity -= int(lengths[best])
     return dict(out)
 
 
-def solve_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, iterations: int = 200,
-                         step: float = 0.5) -> list[tuple[dict[int, int], float]]:
-    """Fractional use of configurations that packs no length more often than it occurs."""
-    prices = lengths / capacity
-    covered = np.zeros(len(lengths))
-    used: dict = defaultdict(float)
-    for _ in range(iterations if len(lengths) else 0):
-        found = best_configuration(lengths, prices, capacity)
-        index, number = np.array(list(found)), np.array(list(found.values()))
-        times = (counts[index] / number).min()
-        used[tuple(sorted(found.items()))] += times
-        share = times * number / counts[index]
-        covered[index] += share
-        prices[index] *= (1 - step) ** share
-    scale = max(1.0, covered.max(initial=0))
-    return [(dict(k), x / scale) for k, x in used.items()]
+def solve_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, gap: float = 0.002, rounds: int = 200,
+                         step: float = 0.5) -> tuple[list[tuple[dict[int, int], float]], float]:
+    """Fractional use of configurations that packs every length as often as it occurs, and a lower bound.
+
+    No packing has fewer sequences than the bound, which any prices give: the
+    worth of all pieces over that of the best configuration. Every round packs
+    all pieces by the prices, and the prices of lengths that come after as many
+    sequences as the bound rise. It ends when there is less than one sequence
+    more than ``gap`` above the bound. ``rounds`` only ends it for histograms whose bound stays
+    below what can be reached; the best round counts then.
+    """
+    prices, bound, best, fewest = lengths / capacity, 0.0, [], np.inf
+    for i in range(rounds if len(lengths) else 0):
+        value = best_values(lengths, prices, capacity)
+        bound = max(bound, float(counts @ prices / value[-1]))
+        left, used = counts.astype(float), []
+        while left.any():
+            held = best_configuration(lengths, prices, capacity, value, left)
+            index, number = np.array(list(held)), np.array(list(held.values()))
+            times = (left[index] / number).min()
+            left[index] -= times * number
+            left[left < 1e-9] = 0
+            used.append((held, times))
+        total = sum(times for _, times in used)
+        if total < fewest:
+            best, fewest = used, total
+        if fewest < bound * (1 + gap) + 1:
+            break
+        late, room = np.zeros(len(lengths)), bound
+        for held, times in sorted(used, key=lambda u: -sum(prices[j] * k for j, k in u[0].items())):
+            for j, k in held.items():
+                late[j] += k * min(times, max(0.0, times - room))
+            room -= times
+        prices = prices * (1 + step / (1 + i) ** 0.5) ** (late / counts)
+    return best, bound
 
 
 def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -177,15 +207,13 @@ def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tup
 def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
     """Configurations and how many sequences follow each; all pieces are packed exactly once."""
     left, plan = counts.copy(), []
-    for held, times in solve_configurations(lengths, counts, capacity):
+    for held, times in solve_configurations(lengths, counts, capacity)[0]:
         n = min([int(times + 1e-9), *(int(left[i] // k) for i, k in held.items())])
         if n:
             plan.append((held, n))
             for i, k in held.items():
                 left[i] -= n * k
-    plan += best_fit(lengths, left, capacity)
-    plain = best_fit(lengths, counts, capacity)
-    return min(plan, plain, key=lambda p: sum(n for _, n in p))
+    return plan + best_fit(lengths, left, capacity)
 
 
 def _places(lengths: np.ndarray, plan: list) -> dict[int, np.ndarray]:
