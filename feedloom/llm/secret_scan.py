@@ -31,7 +31,8 @@ FORMS = (
 )
 OTHER = "model"
 KINDS = [*(name for name, *_ in FORMS), OTHER]
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 BEFORE, INSIDE, AFTER = 20, 40, 8
 WIDTH, FILTERS, EMBEDDED = 5, 16, 8
 PLACEHOLDER = "[secret]"
@@ -44,10 +45,28 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidate_spans(text: str, known: list) -> list[tuple[int, int]]:
-    """Long runs of key characters with letters and digits, outside the known spans."""
-    found = [(m.start(), m.end()) for m in CANDIDATE.finditer(text)
-             if not m[0].isalpha() and not m[0].isdigit() and any(map(str.isdigit, m[0]))]
-    return [(a, b) for a, b in found if not any(a < end and start < b for start, end, _ in known)]
+    """Long runs of key characters with letters and digits; known spans are cut out of them."""
+    out, known = [], sorted(known)
+    for m in CANDIDATE.finditer(text):
+        parts, at = [], m.start()
+        for start, end, _ in known:
+            if start < m.end() and end > at:
+                parts.append((at, start))
+                at = end
+        out += [(a, b) for a, b in [*parts, (at, m.end())] if b - a >= LEAST and _mixed(text[a:b])]
+    return out
+
+
+def _mixed(run: str) -> bool:
+    return not run.isalpha() and not run.isdigit() and any(map(str.isdigit, run))
+
+
+def reading_windows(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Overlapping stretches that cover a candidate, each as long as the network reads at once."""
+    if end - start <= INSIDE:
+        return [(start, end)]
+    starts = [*range(start, end - INSIDE, INSIDE // 2), end - INSIDE]
+    return [(a, a + INSIDE) for a in starts if _mixed(text[a : a + INSIDE])]
 
 
 def _codes(examples: list[tuple[str, str, str]]) -> np.ndarray:
@@ -171,13 +190,15 @@ def made_up_findings(n: int = 4000, seed: int = 11) -> tuple[list, list]:
 def scan_texts(texts: list[str], model: SecretModel) -> list[list[tuple[int, int, str]]]:
     """All spans of each text, by start and then kind."""
     spans = [known_spans(text) for text in texts]
-    where = [(i, a, b) for i, text in enumerate(texts) for a, b in candidate_spans(text, spans[i])]
+    where = [(i, run, a, b) for i, text in enumerate(texts) for run in candidate_spans(text, spans[i])
+             for a, b in reading_windows(text, *run)]
+    found = set()
     for lo in range(0, len(where), 1024):
         part = where[lo : lo + 1024]
-        scores = model.probabilities([(texts[i][max(0, a - BEFORE) : a], texts[i][a:b], texts[i][b : b + AFTER]) for i, a, b in part])
-        for (i, a, b), score in zip(part, scores, strict=True):
-            if score >= model.threshold:
-                spans[i].append((a, b, OTHER))
+        scores = model.probabilities([(texts[i][max(0, a - BEFORE) : a], texts[i][a:b], texts[i][b : b + AFTER]) for i, _, a, b in part])
+        found |= {(i, run) for (i, run, *_), score in zip(part, scores, strict=True) if score >= model.threshold}
+    for i, (a, b) in found:
+        spans[i].append((a, b, OTHER))
     return [sorted(s, key=lambda x: (x[0], KINDS.index(x[2]))) for s in spans]
 
 

@@ -65,3 +65,13 @@ def test_overlapping_spans_are_redacted_once():
     spans = S.known_spans(text)
     assert len(spans) == 2
     assert S.redact(text, sorted(spans)) == S.PLACEHOLDER
+
+
+def test_long_runs_are_read_whole(model):
+    key = "q7Zp0XvL2mNw8RtY4sBd6KjH1cFg3"
+    path = f"/v1/projects/some-name/{key}/artifacts/latest/build-output"
+    assert S.scan_texts([f"see {path} there"], model) == [[(4, 4 + len(path), "model")]]
+    access, commit = "AKIA" + "B7" * 9, "0123456789abcdef" * 2
+    for known in (access, commit):
+        text = f"see {known}/{key} there"
+        assert key not in S.redact(text, S.scan_texts([text], model)[0])
