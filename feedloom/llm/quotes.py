@@ -2,9 +2,10 @@
 
 The leading ``>`` signs of a line say how deep it is quoted. Text of equal
 depth is cut into sentences, whose spelling is normalised and hashed, so line
-breaks that a mail program moved do not matter. A quoted sentence leads to the
-first message that wrote it; the message that most of the outermost quotes lead
-to is the one replied to. Replies are followed to the start of their
+breaks that a mail program moved do not matter. A quoted sentence leads to all
+messages that wrote it, and more surely to those that also quoted what is quoted
+below it; the message that most of the outermost quotes lead to is the one
+replied to. Replies are followed to the start of their
 conversation, and every message keeps only what it says itself.
 """
 
@@ -20,12 +21,14 @@ from pyspark.sql import types as T
 
 from feedloom.llm.wordhash import ALPHANUMERIC, shingles, words
 from feedloom.session import run_dir
-from feedloom.sources.order import ranked_within
+from feedloom.sources.order import ranked_within, running_max_before, sorted_positions
 
 DEPTH = re.compile(r"[ \t]*((?:>[ \t]?)+)")
 SENTENCE = re.compile(r"(?<=[.!?])\s+")
 INTRODUCTION = re.compile(r"^.{0,200}\b(?:wrote|writes|schrieb|écrit|escribió)\s?:$", re.IGNORECASE)
 
+COMMON = 50  # writers of a passage from which on only the latest before a quote counts
+
 
 def parse_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
     """A message's own text, and its passages (depth, text) of equal depth in order.
@@ -47,8 +50,17 @@ def parse_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
     return own.strip(), [(depth, " ".join(lines)) for depth, lines in blocks]
 
 
+def _joined(a: int, b: int) -> int:
+    return (a * 0x9E3779B97F4A7C15 + b * 0xC2B2AE3D27D4EB4F + 1) % (1 << 64)
+
+
 def passages(messages: DataFrame) -> DataFrame:
-    """``id, sent, depth, passage, chars`` of every sentence, own and quoted."""
+    """``id, sent, depth, passage, chars`` of every sentence, own and quoted.
+
+    Each sentence comes once more together with the text quoted one level
+    deeper, and each level of several sentences once more as a whole: these tell
+    apart messages that share their sentences.
+    """
     fields = "depth int, passage long, chars long"
     schema = T.StructType([messages.schema["id"], messages.schema["sent"], *T._parse_datatype_string(fields).fields])
 
@@ -63,11 +75,22 @@ def passages(messages: DataFrame) -> DataFrame:
                         texts.append(sentence)
             found = words(pa.array(texts, pa.string()), ALPHANUMERIC)
             hashes = np.array([shingles(found.hashes[a:b], b - a)[0] if b > a else 0 for a, b in zip(found.first[:-1], found.first[1:], strict=True)], np.uint64)
-            keep = np.flatnonzero(found.counts() > 0)
-            at = pa.array(np.array(rows, np.int64)[keep])
+            levels: dict[tuple[int, int], dict[int, int]] = {}
+            for i in np.flatnonzero(found.counts() > 0):
+                levels.setdefault((rows[i], depths[i]), {})[int(hashes[i])] = len(texts[i])
+            out = []
+            for (row, depth), level in levels.items():
+                out += [(row, depth, h, chars) for h, chars in level.items()]
+                if (row, depth + 1) in levels:
+                    below = min(levels[row, depth + 1])
+                    out += [(row, depth, _joined(h, below), chars) for h, chars in level.items()]
+                if len(level) > 1:
+                    out.append((row, depth, _joined(sum(level), len(level)), sum(level.values())))
+            at, depth, passage, chars = zip(*out, strict=True) if out else ([],) * 4
+            at = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(at), batch.column(1).take(at), pa.array(np.array(depths, np.int32)[keep]),
-                pa.array(hashes[keep].view(np.int64)), pa.array([len(texts[i]) for i in keep], pa.int64())], schema.names)
+                batch.column(0).take(at), batch.column(1).take(at), pa.array(depth, pa.int32()),
+                pa.array(np.array(passage, np.uint64).view(np.int64)), pa.array(chars, pa.int64())], schema.names)
 
     return messages.select("id", "sent", "text").mapInArrow(cut, schema)
 
@@ -77,21 +100,35 @@ def reply_links(messages: DataFrame, folder: str) -> DataFrame:
 
     Of the messages quoted at the least depth, the one with most quoted
     characters counts; what several messages wrote counts less. The later of
-    equals is chosen.
+    equals is chosen. Passages with more than ``COMMON`` writers lead to the
+    latest one before the quote only, so that no group is paired with itself.
     """
     spark = messages.sparkSession
     passages(messages).write.parquet(f"{folder}/passages")
     found = spark.read.parquet(f"{folder}/passages")
-    first = F.min(F.struct("sent", "id"))
-    found.where("depth = 0").groupBy("passage").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).select(
-        "passage", F.col("first.id").alias("reply_to"), F.col("first.sent").alias("written"), "n").write.parquet(f"{folder}/written")
-    votes = found.where("depth > 0").join(spark.read.parquet(f"{folder}/written"), "passage").where(
+    quoted = found.where("depth > 0").select("passage").distinct()
+    found.where("depth = 0").groupBy("passage").agg(F.count(F.lit(1)).alias("n")).join(quoted, "passage", "left_semi").write.parquet(f"{folder}/written")
+    written = spark.read.parquet(f"{folder}/written")
+    writer = [F.col("id").alias("reply_to"), F.col("sent").alias("written")]
+    few = found.where("depth = 0").join(written.where(F.col("n") <= COMMON), "passage").select("passage", "n", *writer)
+    votes = found.where("depth > 0").join(few, "passage").where(
         F.struct("written", "reply_to") < F.struct(F.col("sent").alias("written"), F.col("id").alias("reply_to")))
-    counted = votes.groupBy("id", "reply_to", "written", "depth").agg(F.sum(F.col("chars") / F.col("n")).alias("weight"))
+    columns = ["id", "reply_to", "written", "depth", "chars", "n"]
+    counted = votes.select(columns).union(_latest_writers(found.join(written.where(F.col("n") > COMMON), "passage"), writer).select(columns))
+    # Whole numbers, so that equals stay equal in whatever order they are added.
+    counted = counted.groupBy("id", "reply_to", "written", "depth").agg(F.sum((F.col("chars") * 1_000_000 / F.col("n")).cast("long")).alias("weight"))
     best = F.max_by("reply_to", F.struct(-F.col("depth"), "weight", "written", "reply_to"))
     return counted.groupBy("id").agg(best.alias("reply_to"))
 
 
+def _latest_writers(found: DataFrame, writer: list) -> DataFrame:
+    """Every quoted passage with the last message that wrote it before."""
+    placed = sorted_positions(found, ["passage", "sent", "id", F.desc("depth")], "_row").withColumn("_file", F.lit(0))
+    own = placed.where("depth = 0").select("passage", F.col("_row").alias("_last"), *writer)
+    last = running_max_before(placed.withColumn("_own", F.when(F.col("depth") == 0, F.col("_row"))), "_own", "_last")
+    return last.where("depth > 0").join(own, ["passage", "_last"])
+
+
 def _roots(messages: DataFrame, folder: str) -> DataFrame:
     """``id, root, depth``; each step doubles how far replies are followed."""
     spark, step = messages.sparkSession, 0
