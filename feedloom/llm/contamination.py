@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.llm.wordhash import ALPHANUMERIC, Words, shingles, words
+from feedloom.llm.wordhash import ALPHANUMERIC, Words, shingles, small_batches, words
 
 # Bytes of benchmark text indexed, and so broadcast, at a time.
 BLOCK_BYTES = 16 << 20
@@ -95,7 +95,7 @@ def _shingle_counts(documents: DataFrame, text: str, keys: dict) -> dict:
     def count(batches):
         lookups = {k: _Lookup(v) for k, v in shared.value.items()}
         totals = {k: np.zeros(len(v), np.int64) for k, v in shared.value.items()}
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             found = words(batch.column(0), ALPHANUMERIC)
             for k, lookup in lookups.items():
                 totals[k] += np.bincount(lookup.find(shingles(found.hashes, k))[1], minlength=len(lookup.keys))
@@ -206,7 +206,7 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc
         def judge(batches):
             index = shared[0].value
             lookups = {k: _Lookup(v[0]) for k, v in index.keys.items()}
-            for batch in batches:
+            for batch in small_batches(batches, 1):
                 found = words(batch.column(1), ALPHANUMERIC)
                 positions, names = _matches(found, index, lookups)
                 rows = [_verdict(int(n), len(positions.get(d, ())), names.get(d, set()), percent)
@@ -238,7 +238,7 @@ def _merged(documents: DataFrame, shared: list, key: T.DataType, percent: int) -
         def search(batches):
             index = block.value
             lookups = {k: _Lookup(v[0]) for k, v in index.keys.items()}
-            for batch in batches:
+            for batch in small_batches(batches, 1):
                 found = words(batch.column(1), ALPHANUMERIC)
                 positions, names = _matches(found, index, lookups)
                 n = range(batch.num_rows)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.llm.wordhash import NON_SPACE, mix, shingles, words
+from feedloom.llm.wordhash import NON_SPACE, mix, shingles, slices, small_batches, words
 from feedloom.session import run_dir
 
 WORDS = 5
@@ -46,10 +46,11 @@ SENT_IDS = 1_000_000  # document ids sent to all tasks at most; more are joined
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a shorter text is one shingle."""
-    found = words(texts, NON_SPACE)
-    hashes = shingles(found.hashes, size)
-    for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True):
-        yield np.unique(hashes[a : b - size + 1]) if b - a >= size else shingles(found.hashes[a:b], b - a) if b > a else hashes[:0]
+    for lo, hi in slices(texts):
+        found = words(texts.slice(lo, hi - lo), NON_SPACE)
+        hashes = shingles(found.hashes, size)
+        for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True):
+            yield np.unique(hashes[a : b - size + 1]) if b - a >= size else shingles(found.hashes[a:b], b - a) if b > a else hashes[:0]
 
 
 def _signature(shingle_set: np.ndarray) -> int:
@@ -82,7 +83,7 @@ def _members(documents: DataFrame, size: int) -> DataFrame:
 
     def sign(batches):
         total = np.zeros(SLOTS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sets = list(shingle_sets(batch.column(1), size))
             if sets:
                 total += np.bincount((np.concatenate(sets) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
@@ -121,7 +122,7 @@ def _prefixes(documents: DataFrame, size: int, percent: int, levels: np.ndarray)
 
     def emit(batches):
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             rows = []
             for s in shingle_sets(batch.column(0), size):
                 node = _signature(s)
@@ -202,7 +203,7 @@ def _similar(pairs: DataFrame, members: DataFrame, documents: DataFrame, size: i
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def compare(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             keep = []
             columns = [batch.column(i) for i in range(4)]
             for a, b, x, y in zip(columns[0].to_pylist(), columns[1].to_pylist(), shingle_sets(columns[2], size), shingle_sets(columns[3], size), strict=True):
