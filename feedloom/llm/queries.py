@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import contamination, language, main_text, neighbours, packing, secret_scan, shingle_join, warc
+from feedloom.llm import contamination, language, main_text, neighbours, packing, quality, secret_scan, shingle_join, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is good enough to keep, learned from the labelled ones."""
+    judged = quality.judge_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
