@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom import params
 from feedloom.functions import dates
@@ -24,9 +25,10 @@ from feedloom.operators import content, counts, entities, ingest, publish
 from feedloom.operators import entries as E
 from feedloom.plans.store import same_days
 from feedloom.sources import feeds, snapshots
-from feedloom.tables import POST_COLUMNS
+from feedloom.tables import POST_COLUMNS, POST_STORE
 
 NEW_POST_COLUMNS = POST_COLUMNS + ["day"]
+NEW_POSTS = T.StructType([*(POST_STORE[c] for c in POST_COLUMNS), T.StructField("day", T.DateType())])
 
 
 @dataclass
@@ -118,7 +120,7 @@ def published_snapshots(spark: SparkSession, path: str, initial: DataFrame, snap
     snapshots that they change."""
     first = snapshots.read_snapshots(initial)
     try:
-        names = spark.read.text(path).select(F.col("snapshot").cast("string").alias("snapshot")).distinct()
+        names = snapshots.written_files(spark, path).select("snapshot").distinct()
         if snapshot_format == LINES:
             written = snapshots.read_snapshot_lines(spark, path)
         else:
@@ -139,6 +141,7 @@ def run_ingest(
     sender: str = publish.DEFAULT_SENDER,
     batch_id: str | None = None,
     snapshot_format: str = ARRAY,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """Run one ingest into the folder ``out`` and return the batch's new posts.
 
@@ -150,7 +153,8 @@ def run_ingest(
     without storing, counting or mailing a post twice.
     ``snapshot_format`` is ``array`` (one JSON array per snapshot) or
     ``lines`` (ordered JSON Lines parts, for snapshots too large for one
-    task); a folder keeps one form across runs.
+    task); a folder keeps one form across runs. ``parsed`` holds the polls as
+    already parsed, if several runs share them.
     """
     batch = batch_id or f"{as_of}-{params.lookback_days(days)}"
     posts_path = f"{out}/posts"
@@ -168,7 +172,9 @@ def run_ingest(
         store = store.unionByName(before.drop("day"), allowMissingColumns=True)
     inputs = IngestInputs(inputs.polls, inputs.fetches, store, inputs.feeds, inputs.lexicon, inputs.snapshot_files)
 
-    parsed = feeds.parse_polls(inputs.polls).persist(StorageLevel.MEMORY_AND_DISK)
+    own = None
+    if parsed is None:
+        own = parsed = feeds.parse_polls(inputs.polls).persist(StorageLevel.MEMORY_AND_DISK)
     if replay is None:
         fresh_posts, missing = new_posts(parsed, inputs, as_of, days, f"{stage}/steps")
         staged = stage_table(fresh_posts, f"{stage}/posts")
@@ -208,5 +214,6 @@ def run_ingest(
             messages = messages.join(sent.select("guid", "timest", "recipient"), ["guid", "timest", "recipient"], "left_anti")
         messages.write.mode("append").parquet(outbox_path)
 
-    parsed.unpersist()
+    if own is not None:
+        own.unpersist()
     return staged.select(*NEW_POST_COLUMNS)

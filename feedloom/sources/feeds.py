@@ -49,15 +49,51 @@ ENTRY_TYPE = (
 )
 
 # The root start tag, after an optional XML declaration, comments and doctype.
-_ROOT_TAG = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:(?:<!--(?s:.*?)-->|<!DOCTYPE[^>]*>|<\?[^>]*\?>)\s*)*(<([A-Za-z_][\w.:-]*)[^>]*>)"
-
+# Feeds are foreign text: groups repeat possessively, since the regular
+# expression engine would otherwise need stack for every repeat.
+_ROOT_TAG = r"^\s*+(?:(?:<!--(?s:.*?)-->|<!DOCTYPE[^>]*>|<\?[^>]*\?>)\s*+)*+(<([A-Za-z_][\w.:-]*)[^>]*>)"
 
 # What may follow the root element, and a root that ends a second time.
-_ENDS_WELL = r"(?s)(?:</[\w.:-]+\s*>|/>)(?:\s|<!--(?:(?!-->).)*-->|<\?(?:(?!\?>).)*\?>)*\z"
+_ENDS_WELL = r"(?s)(?:</[\w.:-]+\s*+>|/>)(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
 _HIDDEN = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->"
 _ROOT_END = r"</(?:rss|feed)\s*>"
 _CREATOR_NAMESPACE = "http://purl.org/dc/elements/1.1/"
 
+# A doctype with declarations, and one declared entity. Longer values are not
+# read, so that a document can't grow out of bounds; it is then malformed.
+_DECLARATIONS = r"(?s)<!DOCTYPE[^\[>]*\[.*?\]\s*>"
+_ENTITY = r"""<!ENTITY\s+([\w.:-]+)\s+["']((?:[^"'&<%]|&(?:amp|lt|gt|quot|apos|#\w+);){0,100})["']\s*>"""
+
+# Element names as feeds write them; the parser also takes them in other case.
+_NAMES = "|".join(["rss", "channel", "item", "guid", "pubDate", "link", "title", "description", "dc:creator", "author", "category",
+                   "feed", "entry", "id", "updated", "published", "summary", "content", "name"])
+_OTHER_CASE = rf"<(/?)(?!(?:{_NAMES})[\s/>])((?i:{_NAMES})[\s/>])"
+
+
+def _outside_cdata(text: Column, change) -> Column:
+    """The text with everything but its CDATA sections changed."""
+    parts = F.split(text, r"(?=<!\[CDATA\[)|(?<=\]\]>)")
+    return F.array_join(F.transform(parts, lambda part: F.when(part.startswith("<![CDATA["), part).otherwise(change(part))), "")
+
+
+def _with_entities(text: Column) -> Column:
+    """The text with its declared entities replaced by their values."""
+    declared = F.regexp_extract_all(F.regexp_extract(text, _DECLARATIONS, 0), F.lit(_ENTITY), 0)
+
+    def replaced(part):
+        # One pass over the names: a value is never searched for further entities.
+        return F.aggregate(declared, part, lambda done, entity: F.replace(
+            done, F.concat(F.lit("&"), F.regexp_extract(entity, _ENTITY, 1), F.lit(";")), F.regexp_extract(entity, _ENTITY, 2)))
+
+    plain = _outside_cdata(F.regexp_replace(text, _DECLARATIONS, ""), replaced)
+    return F.when(text.contains("<!ENTITY"), plain).otherwise(text)
+
+
+def _case_kept(text: Column) -> Column:
+    """The text with elements renamed that differ from a known name by case only."""
+    renamed = _outside_cdata(text, lambda part: F.regexp_replace(part, _OTHER_CASE, "<$1other-$2"))
+    return F.when(text.rlike(_OTHER_CASE), renamed).otherwise(text)
+
 
 def _plain_names(body: Column) -> Column:
     """The body without a byte-order mark and with the usual element names, in an array of one.
@@ -75,7 +111,10 @@ def _plain_names(body: Column) -> Column:
         renamed = F.regexp_replace(text, F.concat(F.lit("<(/?)"), prefix, F.lit(r":creator\b")), F.lit("<$1dc:creator"))
         return F.when((prefix != "") & (prefix != "dc"), renamed).otherwise(text)
 
-    return F.transform(F.transform(F.array(F.regexp_replace(body, "^\\x{FEFF}", "")), unprefixed), with_creator)
+    texts = F.array(F.regexp_replace(body, "^\\x{FEFF}", ""))
+    for step in (_with_entities, unprefixed, with_creator, _case_kept):
+        texts = F.transform(texts, step)
+    return texts
 
 
 def _one_root(body: Column) -> Column:

@@ -138,3 +138,28 @@ def test_first_author_wins(spark):
     got = {r.guid: r.author for r in feeds.parse_feed_entries(df).collect()}
     want = {e["guid"]: e["author"] for doc in (rss, atom) for e in parse_document(doc)[1]}
     assert got == want == {"a": "Ann", "b": "first@y", "c": "Cy"}
+
+
+def _parse_bodies(spark, bodies):
+    rows = [(i, "s", "u", None, 200, body) for i, body in enumerate(bodies)]
+    return feeds.parse_polls(spark.createDataFrame(rows, FEED_POLLS))
+
+
+def test_long_white_space_and_many_comments_parse(spark):
+    # Made up: documents that a hostile or broken server may send.
+    item = "<item><guid>1</guid>{}<title>a</title></item>"
+    gaps = ["\n" * 1_000_000, " " * 1_000_000, "<!-- x -->\n" * 50_000]
+    bodies = [f"{before}<rss><channel>{item.format(inside)}</channel></rss>{after}" for gap in gaps for before, inside, after in ((gap, "", ""), ("", gap, ""), ("", "", gap))]
+    found = _parse_bodies(spark, bodies).where("entry_pos is not null").select("poll_id", "kind", "guid", "title").collect()
+    assert sorted(map(tuple, found)) == [(i, "rss", "1", "a") for i in range(9)]
+
+
+def test_declared_entities_and_names_by_case(spark):
+    bodies = [
+        '<!DOCTYPE rss [<!ENTITY co "Acme &amp; Co"> <!ENTITY x "y">]><rss><channel><item><title>&x;&lt;&co;</title><description><![CDATA[&x; <Title>]]></description></item></channel></rss>',
+        "<!DOCTYPE rss [<!ENTITY x 'y'>]><rss><channel><item><title>&x;&lt;</title><description><![CDATA[&x; <Title>]]></description></item></channel></rss>",
+        "<rss><channel><item><Title>other</Title><title>own</title><TITLE>third</TITLE><description><![CDATA[<Title>]]></description></item></channel></rss>",
+        f'<!DOCTYPE rss [<!ENTITY x "{"y" * 1000}">]><rss><channel><item><title>&x;</title></item></channel></rss>',
+    ]
+    found = {r.poll_id: (r.kind, r.title, r.description) for r in _parse_bodies(spark, bodies).where("entry_pos is not null or kind = 'not_well_formed'").collect()}
+    assert found == {0: ("rss", "y<Acme & Co", "&x; <Title>"), 1: ("rss", "y<", "&x; <Title>"), 2: ("rss", "own", "<Title>"), 3: ("not_well_formed", None, None)}
