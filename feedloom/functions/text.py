@@ -73,3 +73,30 @@ def tagging_text(title: Column, fulltxt: Column, budget: int = TAGGING_BYTE_BUDG
     """Title, one space, then the text, cut to ``budget`` UTF-8 bytes."""
     s = F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(fulltxt, F.lit("")))
     return utf8_prefix(s, budget)
+
+
+# A printed bytes literal as a whole: printable ASCII without the backslash and
+# the closing quote, or an escape. And its parts: plain runs, runs of
+# hexadecimal escapes, single escapes.
+_LITERAL = r"""\Ab(?:'(?:[ -&(-\[\]-~]++|\\[nrt\\'"]|\\x[0-9a-fA-F]{2})*+'|"(?:[ !#-\[\]-~]++|\\[nrt\\'"]|\\x[0-9a-fA-F]{2})*+")\z"""
+_LITERAL_PART = r"""[^\\]++|(?:\\x[0-9a-fA-F]{2})++|\\."""
+
+
+def printed_bytes(c: Column) -> Column:
+    """The text whose UTF-8 bytes a printed literal such as ``b'caf\\xc3\\xa9'`` shows.
+
+    Any other value stays as it is, also a literal whose bytes are not valid
+    UTF-8. Decoding happens once.
+    """
+    def as_hex(part: Column) -> Column:
+        return (
+            F.when(part.startswith("\\x"), F.replace(part, F.lit("\\x"), F.lit("")))
+            .when(part == "\\n", "0A").when(part == "\\r", "0D").when(part == "\\t", "09")
+            .when(part.startswith("\\"), F.hex(F.substring(part, 2, 1)))
+            .otherwise(F.hex(part))
+        )
+
+    content = F.substring(c, F.lit(3), F.length(c) - 3)
+    digits = F.array_join(F.transform(F.regexp_extract_all(content, F.lit(_LITERAL_PART), F.lit(0)), as_hex), "")
+    decoded = F.try_validate_utf8(F.unhex(digits).cast("string"))
+    return F.when(c.rlike(_LITERAL), F.coalesce(decoded, c)).otherwise(c)

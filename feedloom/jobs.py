@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import params
-from feedloom.operators import activity, content, counts, entities, ingest, publish, reads
+from feedloom.operators import activity, content, counts, entities, ingest, publish, reads, revisions, search
 from feedloom.operators import entries as E
 from feedloom.plans import ingest as plan
+from feedloom.plans import migrate
+from feedloom.plans import runs as schedule
 from feedloom.plans import store as posts_table
 from feedloom.session import run_dir
 from feedloom.sources import feeds, fetch, polls, registry, snapshots
@@ -183,6 +185,11 @@ def upsert_posts(spark: SparkSession, folder: str) -> DataFrame:
     return posts_table.upsert(spark, f"{out}/posts", new_rows, f"{out}/stage", columns).select(*columns)
 
 
+def migrate_posts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Take over the old stored table into the store ``out``, by default a new one; returns its posts."""
+    return migrate.migrate_posts(_store(spark, folder), _t(spark, folder, "entity_lexicon"), out or run_dir(spark, "migrated"))
+
+
 def edited_entries(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
     """Entries seen with another time than a stored version of their guid, and what the lookback does with them."""
     return ingest.edited_entries(_parsed(spark, folder), _store(spark, folder), as_of, days)
@@ -245,6 +252,11 @@ def entity_tags(spark: SparkSession, folder: str) -> DataFrame:
     return entities.entity_tags(P.post_rows(store), mentions)
 
 
+def page_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles that were edited between two fetches of their page."""
+    return revisions.page_revisions(_t(spark, folder, "article_fetches"))
+
+
 # Counts --------------------------------------------------------------------
 
 def count_by_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,6 +444,13 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).json(out)
 
 
+def search_posts(spark: SparkSession, folder: str, queries=search.QUERIES, k: int = 10) -> DataFrame:
+    """Index the stored posts and return the ``k`` best of them for every query."""
+    index = run_dir(spark, "search-index")
+    search.build_index(publish.search_documents(_store(spark, folder)), index)
+    return search.search(spark, index, queries, k)
+
+
 def export_search_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the CSV export and return it as read back."""
     out = publish.export_search_csv(_store(spark, folder), run_dir(spark, "csv"))
@@ -460,6 +479,14 @@ def ingest_batch(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_A
     return plan.run_ingest(spark, _inputs(spark, folder), out or run_dir(spark, "ingest"), as_of, days, send_mail)
 
 
+def ingest_runs(spark: SparkSession, folder: str, runs=schedule.WEEKLY, days=7, out: str | None = None) -> DataFrame:
+    """Ingest at each of the given times into the store ``out``, by default a new one; returns the log of all its runs.
+
+    A later call with the same ``out`` goes on from what the earlier ones stored.
+    """
+    return schedule.run_schedule(spark, _inputs(spark, folder), out or run_dir(spark, "store"), runs, days)
+
+
 def increment_counts(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
     """Stored counters plus one for each post a full ingest run stores, per source and for 'all'."""
     inputs = _inputs(spark, folder)
