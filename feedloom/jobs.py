@@ -521,30 +521,30 @@ def tag_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming -----------------------------------------------------------------
 
-def _stream_context(spark, folder, out, days, with_snapshots=False):
+def _stream_context(spark, folder, out, days, with_snapshots=False, with_counters=False):
     from feedloom.streaming.ingest import StreamContext
 
     return StreamContext(
         out=out, store=_store(spark, folder), fetches=_t(spark, folder, "article_fetches"),
         lexicon=_t(spark, folder, "entity_lexicon"), snapshot_files=_t(spark, folder, "snapshot_files"),
-        days=days, snapshots=with_snapshots,
+        days=days, snapshots=with_snapshots, feeds=_feeds(spark, folder) if with_counters else None,
     )
 
 
-def _run_stream_ingest(spark, folder, days, with_snapshots=False) -> str:
+def _run_stream_ingest(spark, folder, days, with_snapshots=False, with_counters=False) -> str:
     from feedloom.streaming import ingest as S
 
     out = run_dir(spark, "stream")
-    query = S.start_ingest(spark, S.poll_stream(spark, folder), _stream_context(spark, folder, out, days, with_snapshots))
+    query = S.start_ingest(spark, S.poll_stream(spark, folder), _stream_context(spark, folder, out, days, with_snapshots, with_counters))
     query.awaitTermination()
     return out
 
 
 def stream_ingest(spark: SparkSession, folder: str, days=1) -> DataFrame:
-    """Ingest the polls as a stream to completion; returns the posts it added."""
+    """Ingest the polls as a stream to completion, with counters and snapshots; returns the posts it added."""
     from feedloom.streaming import ingest as S
 
-    return S.added_posts(spark, _run_stream_ingest(spark, folder, days))
+    return S.added_posts(spark, _run_stream_ingest(spark, folder, days, with_snapshots=True, with_counters=True))
 
 
 def stream_counts(spark: SparkSession, folder: str, days=1) -> DataFrame:
