@@ -58,8 +58,13 @@ def unique_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Every entry of every well-formed RSS or Atom poll, with its raw fields."""
-    return feeds.entries(_parsed(spark, folder))
+    """Every entry of every well-formed RSS or Atom poll, with its raw fields.
+
+    Polls with another body are written beside them as rejects with a reason.
+    """
+    rows = feeds.entries_and_rejects(_parsed(spark, folder))
+    written = posts_table.split_rejects(rows, F.col("reason").isNotNull(), run_dir(spark, "entries"))
+    return written.where("not rejected").select(*feeds.ENTRY_COLUMNS)
 
 
 def parse_rss_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,8 +132,12 @@ def join_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Every entry with the first required field it lacks, plus one row per unparsable feed document."""
-    return E.validate_entries(_parsed(spark, folder))
+    """Every entry with the first required field it lacks, plus one row per unparsable feed document.
+
+    Rejects and valid entries are written apart.
+    """
+    checked = E.validate_entries(_parsed(spark, folder))
+    return posts_table.split_rejects(checked, F.col("reject_reason").isNotNull(), run_dir(spark, "validated")).drop("rejected")
 
 
 def fresh_entries(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
@@ -157,11 +166,15 @@ def last_write_wins(spark: SparkSession, folder: str, as_of: int = params.DEFAUL
 
 
 def attach_pages(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
-    """Each new post with the HTML of its link's latest successful fetch, or marked missing."""
+    """Each new post with the HTML of its link's latest successful fetch, or marked missing.
+
+    Posts without a page are written apart, as rejects.
+    """
     survivors = last_write_wins(spark, folder, as_of, days)
-    return ingest.attach_pages(survivors, _t(spark, folder, "article_fetches")).select(
-        "guid", "timest", "link", "fetched_at", "html", "page_status"
-    )
+    rows = ingest.attach_pages(plan.stage_table(survivors, run_dir(spark, "new-posts")), _t(spark, folder, "article_fetches"))
+    rows = rows.withColumn("reject_reason", F.when(F.col("page_status") == ingest.MISSING, F.lit(E.PAGE_MISSING)))
+    written = posts_table.split_rejects(rows, F.col("reject_reason").isNotNull(), run_dir(spark, "pages"))
+    return written.select("guid", "timest", "link", "fetched_at", "html", "page_status")
 
 
 def fetch_queue(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=7) -> DataFrame:

@@ -44,18 +44,13 @@ def checked_entries(parsed: DataFrame) -> DataFrame:
 def validate_entries(parsed: DataFrame) -> DataFrame:
     """One row per entry with its reject reason (null when valid), plus one
     ``bad_document`` row per 200 poll whose body is not a well-formed feed."""
-    rows = checked_entries(parsed).select(
-        "poll_id", "entry_pos", "blogsource", "guid", "timest", "reject_reason"
+    is_feed = F.col("kind").isin(feeds.RSS, feeds.ATOM)
+    # A feed's own row is none of its entries; any other document has no entries.
+    rows = with_epoch(parsed.where(F.col("entry_pos").isNotNull() == is_feed))
+    return rows.select(
+        "poll_id", "entry_pos", "blogsource", "guid", "timest",
+        F.when(is_feed, reject_reason()).otherwise(F.lit(BAD_DOCUMENT)).alias("reject_reason"),
     )
-    bad = feeds.bad_documents(parsed).select(
-        "poll_id",
-        F.lit(None).cast("int").alias("entry_pos"),
-        "blogsource",
-        F.lit(None).cast("string").alias("guid"),
-        F.lit(None).cast("bigint").alias("timest"),
-        F.lit(BAD_DOCUMENT).alias("reject_reason"),
-    )
-    return rows.unionByName(bad)
 
 
 def valid_entries(parsed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ the CSV export and notification messages."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from feedloom import params
 from feedloom.functions import text as X
 from feedloom.sources.order import ranked_within
 from feedloom.sources.posts import non_counter_rows, post_rows
-from feedloom.sources.snapshots import SNAPSHOT_FIELDS, SNAPSHOT_ITEMS_CTE
+from feedloom.sources.snapshots import SNAPSHOT_FIELDS, SNAPSHOT_ITEMS_CTE, written_files
 
 SNAPSHOT_ROW = ["snapshot", "guid", "timest", "blogsource", "title", "datestr", "link", "description", "author"]
 
@@ -118,10 +119,18 @@ def write_snapshot_lines(merged: DataFrame, folder: str) -> None:
 
 
 def write_snapshot_files(bodies: DataFrame, folder: str) -> None:
-    """Write each body as ``<folder>/snapshot=<name>/``, replacing only the
-    snapshots present in ``bodies`` (dynamic partition overwrite)."""
+    """Write each body as ``<folder>/snapshot=<name>/``, replacing only
+    snapshots whose body differs from the published one (dynamic partition
+    overwrite). Published bodies are compared by digest, where they lie; a file
+    ends with a line break."""
+    changed = bodies.select("body", "snapshot")
+    try:
+        published = written_files(bodies.sparkSession, folder).select("snapshot", F.sha2("value", 256).alias("digest"))
+        changed = changed.withColumn("digest", F.sha2(F.concat("body", F.lit("\n")), 256)).join(published, ["snapshot", "digest"], "left_anti").select("body", "snapshot")
+    except AnalysisException:  # nothing is published yet
+        pass
     (
-        bodies.select("body", "snapshot")
+        changed
         .repartition("snapshot")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

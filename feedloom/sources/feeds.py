@@ -1,6 +1,6 @@
 """Feed documents (RSS 2.0 and Atom) to one row per entry, inside the JVM.
 
-Each distinct 200 poll is parsed with ``from_xml`` against an explicit schema
+Each 200 poll is parsed with ``from_xml`` against an explicit schema
 for its root element: ``rss`` (items under ``channel``) or an Atom ``feed``
 (``entry`` elements). Well-formedness decides whether a document counts at
 all: a cut-off body or a stray undefined entity such as ``&nbsp;`` fills the
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import strip_unicode_space
-from feedloom.sources.polls import distinct_polls
 
 # Document kinds of a parsed 200 poll.
 RSS, ATOM = "rss", "atom"
@@ -162,7 +161,7 @@ def _atom_entries(doc: Column) -> Column:
 
 
 def parse_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Parse every distinct 200 poll into one document row plus its entry rows.
+    """Parse every 200 poll, repeated deliveries once, into one document row plus its entry rows.
 
     The document row has a null ``entry_pos`` and carries ``kind`` and
     ``n_entries``; entry rows carry the raw entry fields. Other polls give none.
@@ -170,8 +169,6 @@ def parse_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     ``_file`` and ``_row``, when present, are carried along.
     """
     ok = polls.where(F.col("http_status") == 200)
-    if dedupe:
-        ok = distinct_polls(ok)
     extra = [c for c in ("_file", "_row") if c in polls.columns]
     ok = ok.withColumn("body", F.explode(_plain_names(F.col("body"))))
     body = F.col("body")
@@ -204,13 +201,16 @@ def parse_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     numbered = F.transform("_items", lambda e, i: F.struct(i.alias("entry_pos"), e.alias("e")))
     document = F.struct(F.lit(None).cast("int").alias("entry_pos"), F.lit(None).cast(ENTRY_TYPE).alias("e"))
     rows = F.concat(F.array(document), numbered)
-    return with_items.select(
+    parsed_rows = with_items.select(
         "poll_id", "blogsource", "url", "polled_at", *extra, "kind",
         F.size("_items").cast("int").alias("n_entries"), F.explode(rows).alias("_r"),
     ).select(
         "poll_id", "blogsource", "url", "polled_at", "kind", "n_entries", F.col("_r.entry_pos").alias("entry_pos"),
         *[F.col(f"_r.e.{f}").alias(f) for f in ENTRY_FIELDS], *extra,
     )
+    # Repeats go after the parse: what moves then is the columns that a query
+    # uses, never the documents.
+    return parsed_rows.dropDuplicates(["poll_id", "entry_pos"]) if dedupe else parsed_rows
 
 
 def documents(parsed: DataFrame) -> DataFrame:
@@ -231,9 +231,10 @@ def entries(parsed: DataFrame, kinds=(RSS, ATOM)) -> DataFrame:
     return parsed.where(F.col("entry_pos").isNotNull() & F.col("kind").isin(*kinds)).select(*ENTRY_COLUMNS)
 
 
-def parse_feed_entries(polls: DataFrame) -> DataFrame:
-    """Every entry of every well-formed RSS or Atom poll, one row each."""
-    return entries(parse_polls(polls))
+def entries_and_rejects(parsed: DataFrame) -> DataFrame:
+    """Entry rows, and with a ``reason`` one row per 200 poll whose body is no well-formed feed."""
+    is_feed = F.col("kind").isin(RSS, ATOM)
+    return parsed.where(F.col("entry_pos").isNotNull() == is_feed).select(*ENTRY_COLUMNS, F.when(~is_feed, F.col("kind")).alias("reason"))
 
 
 def bad_documents(parsed: DataFrame) -> DataFrame:

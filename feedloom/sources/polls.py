@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from feedloom.sources.order import running_max_before, with_positions
 
 
-def distinct_polls(polls: DataFrame) -> DataFrame:
-    """One row per ``poll_id``; repeated deliveries are identical rows."""
-    return polls.dropDuplicates(["poll_id"])
-
-
 def unique_polls(polls_in_order: DataFrame) -> DataFrame:
     """One row per poll: first arrival position, deliveries and lateness.
 

@@ -135,7 +135,7 @@ def test_first_author_wins(spark):
             '<author><name>Cy</name></author><author><name>Di</name></author></entry></feed>')
     at = dt.datetime(2024, 1, 3)
     df = spark.createDataFrame([(1, "s", "u", at, 200, rss), (2, "s", "u", at, 200, atom)], FEED_POLLS)
-    got = {r.guid: r.author for r in feeds.parse_feed_entries(df).collect()}
+    got = {r.guid: r.author for r in feeds.entries(feeds.parse_polls(df)).collect()}
     want = {e["guid"]: e["author"] for doc in (rss, atom) for e in parse_document(doc)[1]}
     assert got == want == {"a": "Ann", "b": "first@y", "c": "Cy"}
 

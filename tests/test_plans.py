@@ -62,3 +62,16 @@ def test_detail_versions_use_no_window_per_guid(spark, sf001):
     plan = _plan(jobs.post_detail_many(spark, sf001))
     assert "windowspecdefinition(guid" not in plan
     assert "windowspecdefinition(_pid" in plan
+
+
+def test_feed_documents_are_parsed_once_and_never_moved(spark, sf001):
+    from feedloom.operators import entries as E
+    from feedloom.sources import feeds
+    from feedloom.tables import read_table
+
+    parsed = feeds.parse_polls(read_table(spark, sf001, "feed_polls"))
+    for df in (E.validate_entries(parsed), feeds.entries_and_rejects(parsed), E.fresh_entries(parsed)):
+        plan = _plan(df)
+        assert plan.count("FileScan parquet") == 1
+        moved = plan[: plan.index("Exchange")]
+        assert "body#" not in moved
