@@ -45,7 +45,7 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidate_spans(text: str, known: list) -> list[tuple[int, int]]:
-    """Long runs of key characters with letters and digits; known spans are cut out of them."""
+    """Long runs of key characters; known spans are cut out of them."""
     out, known = [], sorted(known)
     for m in CANDIDATE.finditer(text):
         parts, at = [], m.start()
@@ -53,20 +53,16 @@ def candidate_spans(text: str, known: list) -> list[tuple[int, int]]:
             if start < m.end() and end > at:
                 parts.append((at, start))
                 at = end
-        out += [(a, b) for a, b in [*parts, (at, m.end())] if b - a >= LEAST and _mixed(text[a:b])]
+        out += [(a, b) for a, b in [*parts, (at, m.end())] if b - a >= LEAST]
     return out
 
 
-def _mixed(run: str) -> bool:
-    return not run.isalpha() and not run.isdigit() and any(map(str.isdigit, run))
-
-
 def reading_windows(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """Overlapping stretches that cover a candidate, each as long as the network reads at once."""
     if end - start <= INSIDE:
         return [(start, end)]
     starts = [*range(start, end - INSIDE, INSIDE // 2), end - INSIDE]
-    return [(a, a + INSIDE) for a in starts if _mixed(text[a : a + INSIDE])]
+    return [(a, a + INSIDE) for a in starts]
 
 
 def _codes(examples: list[tuple[str, str, str]]) -> np.ndarray:
@@ -108,7 +104,7 @@ class SecretModel:
         return 1 / (1 + np.exp(-np.clip(slope * self._forward(_codes(examples))[-1] + intercept, -50, 50)))
 
 
-def train(examples: list[tuple[str, str, str]], labels: list[int], recall: float = 0.98, strictest: float = 0.9,
+def train(examples: list[tuple[str, str, str]], labels: list[int], recall: float = 0.98, strictest: float = 0.99,
           epochs: int = 10, seed: int = 5) -> SecretModel:
     """Fit, calibrate on a held-out fifth, and set the highest threshold up to ``strictest`` with the wanted recall there."""
     rng = np.random.default_rng(seed)
@@ -162,17 +158,26 @@ def made_up_findings(n: int = 4000, seed: int = 11) -> tuple[list, list]:
     def word():
         return "".join(pick("bcdfghklmnprstvw", 1, 1) + pick("aeiou", 1, 2) for _ in range(rng.integers(1, 5)))
 
+    def long_word():
+        """As in languages that join words, with any consonants together."""
+        parts = ["".join(pick("bcdfghklmnprstwz", 0, 2) + pick("aeiou", 1, 1) + pick("bdhlmnrst", 0, 2)) for _ in range(14)]
+        end = int(rng.integers(LEAST, 46))
+        written = "".join(parts)[:end].ljust(LEAST, "e")
+        return written.upper() if rng.random() < 0.2 else written.title() if rng.random() < 0.3 else written
+
     mixed, links = string.ascii_letters + string.digits, ["credential", "auth", "private key", "bearer", "key", "login", "access", "pwd"]
     secret = [
         lambda: pick(mixed, 20, 48), lambda: pick(mixed + "+/", 24, 60) + "=" * int(rng.integers(3)),
         lambda: pick(string.ascii_lowercase, 2, 4) + "_" + pick(mixed, 20, 40), lambda: pick(mixed + "-_", 24, 44),
-        lambda: pick(string.ascii_uppercase + string.digits, 20, 32),
+        lambda: pick(string.ascii_uppercase + string.digits, 20, 32), lambda: pick(string.ascii_letters, 24, 48),
     ]
     plain = [
         lambda: "-".join(word() for _ in range(4)) + f"-{rng.integers(1, 3000)}", lambda: "/".join(word() for _ in range(4)) + f"/{rng.integers(1, 99)}",
         lambda: f"{word()}_{word()}_{word()}_{rng.integers(1, 99)}", lambda: "-" * int(rng.integers(10, 30)) + str(rng.integers(1, 9)) + "-" * 8,
         lambda: f"20{rng.integers(10, 30)}-{rng.integers(10, 13)}-{rng.integers(10, 29)}-{word()}-{word()}", lambda: (word() + word() + word()).ljust(16, "a") + str(rng.integers(1, 2030)),
         lambda: f"{rng.integers(10**7, 10**8)}-{rng.integers(10**7, 10**8)}-{rng.integers(1, 99)}", lambda: "".join(word().title() for _ in range(5)) + str(rng.integers(1, 9)),
+        long_word, long_word, long_word, long_word, lambda: str(rng.choice(list("-_=/+x0"))) * int(rng.integers(LEAST, 60)), lambda: pick(string.digits, LEAST, 30),
+        lambda: str(rng.choice(["-", "/", "_", "="])).join(word() for _ in range(6)).ljust(LEAST, "a"), lambda: "".join(word().title() for _ in range(6)).ljust(LEAST, "a"),
     ]
     examples, labels = [], []
     for i in range(n):

@@ -75,3 +75,13 @@ def test_long_runs_are_read_whole(model):
     for known in (access, commit):
         text = f"see {known}/{key} there"
         assert key not in S.redact(text, S.scan_texts([text], model)[0])
+
+
+def test_keys_of_letters_are_found_and_long_words_are_not(spark, sf001, model):
+    key = "QkZpXvLmNwRtYsBdKjHcFgTeUaWoIxPq"
+    text = f"The private key {key} was sent."
+    assert S.scan_texts([text], model) == [[(16, 48, "model")]]
+    words = [w for r in spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null").collect() for w in re.findall(r"\b[^\W\d_]{16,}\b", r.text)]
+    words += ["Donaudampfschifffahrtsgesellschaft", "internationalization", "uncharacteristically"]
+    marked = [w for w, spans in zip(words, S.scan_texts([f"it said {w} there" for w in words], model), strict=True) if spans]
+    assert len(words) > 50 and len(marked) <= len(words) // 50
