@@ -210,18 +210,17 @@ def _loss(model: LanguageModel, columns: np.ndarray, truth: np.ndarray) -> tuple
     ]
 
 
-def labelled_excerpts(documents: DataFrame, text: str = "text", label: str = "lang", per_label: int = 500,
-                      max_labels: int = 200) -> tuple[list, list]:
-    """A bounded, repeatable sample: ``per_label`` excerpts of each language, or all if it has fewer texts.
+def labelled_excerpts(documents: DataFrame, text: str = "text", label: str = "lang", per_label: int = 500) -> tuple[list, list]:
+    """A repeatable sample: ``per_label`` excerpts of each language at most, or all if it has fewer texts.
 
     The different texts of each language are counted first, so that the sample
-    is filtered while the texts are scanned; copies of a text count once. At most the ``max_labels`` most frequent are learned.
+    is filtered while the texts are scanned; copies of a text count once.
     """
     known = documents.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(text).alias("text"), F.col(label).cast("string").alias("label"), F.xxhash64(text).alias("h"))
-    counts = known.groupBy("label").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("h").alias("texts"))
+    counts = known.groupBy("label").agg(F.countDistinct("h").alias("texts"))
     # Twice as many as wanted are drawn, so that chance leaves no language short.
-    share = {r["label"]: min(1.0, 2 * per_label / r["texts"]) for r in counts.orderBy(F.desc("rows"), "label").limit(max_labels).collect()}
+    share = {r["label"]: min(1.0, 2 * per_label / r["texts"]) for r in counts.collect()}
     if not share:
         return [], []
     cut = F.create_map(*[x for k, v in share.items() for x in (F.lit(k), F.lit(v))])
