@@ -56,7 +56,7 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.characters = _byte_characters()
 
@@ -76,6 +76,8 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.special):  # the tokenizer cuts these out before it splits words
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
