@@ -24,6 +24,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPLIT = regex.compile(PATTERN)
 CONTEXT = 3  # characters after a pre-token that can decide where it ends
 LEAF_CHARS = 256
+MOST_PARTS = 4  # leaves' worth of text that an edit may leave in one leaf
 CACHED = 1_000_000
 LEAVES = "array<struct<chars:int,tokens:int>>"
 EDITS = "array<struct<start:int,removed:int,inserted:string>>"
@@ -86,7 +87,7 @@ class SumTree:
         leaf, begin = self.find(max(0, start - CONTEXT))
         last, shift, changed = leaf, len(inserted) - removed, start + len(inserted)
         old_end = begin + self.chars[leaf + self.width]
-        at, tokens = begin, 0
+        at, parts, chars, tokens = begin, [], 0, 0
         while at < len(new):
             while old_end + shift < max(at, changed) and last + 1 < self.width:
                 last += 1
@@ -95,11 +96,21 @@ class SumTree:
                 break
             piece = SPLIT.match(new, at)[0]
             tokens += counts[piece]
+            chars += len(piece)
             at += len(piece)
-        for i in range(leaf + 1, self.width if at == len(new) else last + 1):
+            if chars >= LEAF_CHARS:
+                parts.append((chars, tokens))
+                chars = tokens = 0
+        parts.append((chars, tokens))
+        stop = self.width if at == len(new) else last + 1
+        if len(parts) > MOST_PARTS:  # a long stretch is new: give it leaves of its own
+            old = list(zip(self.chars[self.width :], self.tokens[self.width :], strict=True))
+            self.__init__([x for x in [*old[:leaf], *parts, *old[stop:]] if x[0]])
+            return new, at - begin
+        for i in range(leaf + 1, stop):
             if self.chars[i + self.width]:
                 self.set(i, 0, 0)
-        self.set(leaf, at - begin, tokens)
+        self.set(leaf, at - begin, sum(n for _, n in parts))
         return new, at - begin
 
 

@@ -57,3 +57,12 @@ def test_rows(spark):
         assert sum(x.chars for x in r.leaves) == len(r.text or "")
     assert max(r.n_encoded for r in found) < 2000
     assert C.count_tokens(docs.limit(0), FILE).count() == 0
+
+
+def test_long_insertions_get_leaves_of_their_own(counts):
+    text = "Some words to begin with. " * 100
+    tree = C.SumTree(C.read_leaves(text, counts))
+    text, first = tree.edit(text, 1000, 5, "more of these words " * 10_000, counts)
+    text, second = tree.edit(text, 90_000, 0, "x", counts)
+    assert first >= 200_000 and second < 2000
+    assert tree.tokens[1] == whole_count(text)
