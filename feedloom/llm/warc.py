@@ -12,6 +12,7 @@ store that Spark can write to. Records are found again by their stated length.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ END = "\r\n\r\n"
 LEAST_SHARED_BYTES = 100
 DATE = "2024-01-01T00:00:00Z"
 
-RECORD = "record_id string, warc_type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, body string"
+RECORD = "record_id string, warc_type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, body string, body_bytes string, body_sha256 string"
 
 
 def _urn(kind: str, key: Column) -> Column:
@@ -119,7 +120,8 @@ def parse_records(data: bytes) -> Iterator[dict]:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archive files in a folder, one row each.
 
-    ``body`` is the record's block; of responses, without the HTTP header.
+    ``body`` is the record's block; of responses, without the HTTP header. Its
+    length and digest are taken from the bytes as they were read.
     """
     names = ["warc-record-id", "warc-type", "warc-concurrent-to", "warc-refers-to", "warc-target-uri", "warc-payload-digest"]
     schema = T._parse_datatype_string(RECORD)
@@ -131,7 +133,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 for r in parse_records(content.as_py()):
                     if r["warc-type"] in ("response", "revisit"):
                         r["body"] = r["body"].partition(b"\r\n\r\n")[2]
-                    rows.append([*(r.get(n) for n in names), r["body"].decode("utf-8", "replace")])
+                    body = r["body"]
+                    rows.append([*(r.get(n) for n in names), body.decode("utf-8", "replace"), str(len(body)), hashlib.sha256(body).hexdigest()])
                     size += len(r["body"])
                     if size > 4 << 20:
                         yield _rows(rows, schema)
@@ -160,19 +163,24 @@ def assemble_captures(records: DataFrame) -> DataFrame:
           for kind in ("request", "metadata")}
     captures = records.where(F.col("warc_type").isin("response", "revisit")).select(
         F.col("record_id").alias("capture_id"), "warc_type",
-        F.struct("target_uri", "payload_digest", "refers_to", "body").alias("response"))
+        F.struct("target_uri", "payload_digest", "refers_to", "body", "body_bytes", "body_sha256").alias("response"))
     return captures.join(of["request"], "capture_id", "left").join(of["metadata"], "capture_id", "left")
 
 
 def page_captures(captures: DataFrame) -> DataFrame:
-    """What became of every page: payload size and digest, record type, and the page a revisit refers to."""
+    """What became of every page: payload size and digest, record type, and the page a revisit refers to.
+
+    Size and digest are those of the payload in the archive, for a revisit of
+    the one that it refers to.
+    """
     meta = F.from_json("metadata.body", "page_id long, url string, payload_bytes long")
-    rows = captures.select("capture_id", "warc_type", "response.payload_digest", "response.refers_to", meta.alias("meta"))
-    referred = rows.where("warc_type = 'response'").select(F.col("capture_id").alias("refers_to"), F.col("meta.page_id").alias("refers_to_page"))
-    revisits = rows.where("warc_type = 'revisit'").join(referred, "refers_to", "left")
-    columns = ["meta.page_id", "meta.payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
-               F.col("warc_type").alias("record_type")]
-    return rows.where("warc_type = 'response'").select(*columns, F.lit(None).cast("long").alias("refers_to")).unionByName(
+    rows = captures.select("capture_id", "warc_type", "response.refers_to", meta["page_id"].alias("page_id"),
+                           F.col("response.body_bytes").cast("long").alias("payload_bytes"), F.col("response.body_sha256").alias("payload_digest"))
+    responses = rows.where("warc_type = 'response'")
+    referred = responses.select(F.col("capture_id").alias("refers_to"), F.col("page_id").alias("refers_to_page"), "payload_bytes", "payload_digest")
+    revisits = rows.where("warc_type = 'revisit'").drop("payload_bytes", "payload_digest").join(referred, "refers_to", "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type")]
+    return responses.select(*columns, F.lit(None).cast("long").alias("refers_to")).unionByName(
         revisits.select(*columns, F.col("refers_to_page").alias("refers_to")))
 
 

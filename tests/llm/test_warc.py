@@ -1,5 +1,6 @@
 """Archives: every page comes back as it was written."""
 
+import gzip
 import hashlib
 
 from feedloom.llm import warc
@@ -44,3 +45,13 @@ def test_whole_table(spark, odd_dir):
     pages = spark.read.parquet(f"{odd_dir}/pages.parquet")
     want = expected([(r.page_id, r.url, r.html) for r in pages.collect()])
     assert sorted(map(tuple, warc.archive_round_trip(pages).collect()), key=str) == want
+
+
+def test_damaged_payload_shows(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "<p>as it was</p>")], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{tmp_path}/archive")
+    [name] = tmp_path.glob("archive/*.gz")
+    name.write_bytes(gzip.compress(gzip.decompress(name.read_bytes()).replace(b"as it was", b"as it is!")))
+    (tmp_path / f"archive/.{name.name}.crc").unlink(missing_ok=True)
+    found = warc.page_captures(warc.assemble_captures(warc.read_archives(spark, f"{tmp_path}/archive"))).first()
+    assert found.payload_digest == hashlib.sha256(b"<p>as it is!</p>").hexdigest()
