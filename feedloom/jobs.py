@@ -32,6 +32,11 @@ def _parsed(spark, folder):
     return feeds.parse_polls(_t(spark, folder, "feed_polls"))
 
 
+def _parsed_once(spark, folder):
+    """The parsed polls as a written copy, for jobs that go over them several times."""
+    return plan.stage_table(_parsed(spark, folder), run_dir(spark, "parsed"))
+
+
 def _feeds(spark, folder):
     return registry.read_feed_registry(_t(spark, folder, "feed_registry_lines"))
 
@@ -42,9 +47,12 @@ def _store(spark, folder):
 
 # Sources -------------------------------------------------------------------
 
-def read_feed_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed list: one row per feed name with the URL and line number of its last line."""
-    return _feeds(spark, folder)
+def read_feed_registry(spark: SparkSession, folder: str, file: str | None = None) -> DataFrame:
+    """The feed list: one row per feed name with the URL and line number of its last line.
+
+    ``file`` is a text file to read the list from instead of the table.
+    """
+    return registry.read_feed_registry(registry.read_registry_file(spark, file)) if file else _feeds(spark, folder)
 
 
 def registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,12 +218,12 @@ def edited_entries(spark: SparkSession, folder: str, as_of: int = params.DEFAULT
 
 def cross_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Post keys carried by several feed names, with the name whose entry is kept."""
-    return ingest.cross_feed_entries(_parsed(spark, folder), _feeds(spark, folder))
+    return ingest.cross_feed_entries(_parsed_once(spark, folder), _feeds(spark, folder))
 
 
 def feed_run_report(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
     """Per poll of this run: entries seen, whether any was new, and a line per new entry."""
-    return ingest.feed_run_report(_parsed(spark, folder), _store(spark, folder), as_of, days)
+    return ingest.feed_run_report(_parsed_once(spark, folder), _store(spark, folder), as_of, days)
 
 
 def poll_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +234,7 @@ def poll_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
     """Rejected entries, documents and missing pages of this run, counted per source and reason."""
-    parsed = _parsed(spark, folder)
+    parsed = _parsed_once(spark, folder)
     survivors = ingest.last_write_wins(
         ingest.new_entries(parsed, _store(spark, folder), as_of, days), _feeds(spark, folder), ingest.ENTRY_KEEP
     )
@@ -244,7 +252,7 @@ def extract_main_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def html_to_text(spark: SparkSession, folder: str) -> DataFrame:
     """Plain text of the main content of pages cut by <article> or <main>."""
-    return content.html_to_text(content.extract_main_content(_t(spark, folder, "article_fetches")))
+    return content.html_to_text(_t(spark, folder, "article_fetches"))
 
 
 def tagging_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -501,10 +509,9 @@ def ingest_runs(spark: SparkSession, folder: str, runs=schedule.WEEKLY, days=7,
 
 
 def increment_counts(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1) -> DataFrame:
-    """Stored counters plus one for each post a full ingest run stores, per source and for 'all'."""
-    inputs = _inputs(spark, folder)
-    new_posts = plan.run_ingest(spark, inputs, run_dir(spark, "ingest"), as_of, days)
-    return counts.increment_counts(inputs.store, new_posts)
+    """Stored counters plus one for each post that an ingest run stores, per source and for 'all'."""
+    new_posts = ingest.posts_with_page(last_write_wins(spark, folder, as_of, days), _t(spark, folder, "article_fetches"))
+    return counts.increment_counts(_store(spark, folder), plan.stage_table(new_posts.select("blogsource"), run_dir(spark, "new-posts")))
 
 
 def notification_outbox(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_AS_OF, days=1,
@@ -524,7 +531,7 @@ def feed_activity(spark: SparkSession, folder: str, as_of: int = params.DEFAULT_
 
 def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Polls so far apart that entries in between may have been missed."""
-    return activity.feed_gaps(feeds.entries(_parsed(spark, folder)))
+    return activity.feed_gaps(feeds.entries(_parsed_once(spark, folder)))
 
 
 def tag_trends(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,12 @@ def attach_pages(posts: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def posts_with_page(posts: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The posts that an ingest stores: those whose link was fetched successfully. No page is read."""
+    fetched = fetches.where((F.col("http_status") == 200) & F.col("html").isNotNull()).select(F.col("url").alias("link"))
+    return posts.join(fetched, "link", "left_semi")
+
+
 def record_columns() -> list:
     """The stored record built from an entry row (see ``functions.text``)."""
     return [

@@ -163,3 +163,9 @@ def test_replaying_a_batch_drives_every_sink_from_its_staged_posts(spark, sf001)
     assert spark.read.parquet(f"{out}/outbox").count() == len(first)
     assert sorted(map(tuple, spark.read.parquet(f"{out}/report/batch=b1").collect())) == report
     assert spark.read.json(f"{out}/search/batch=b1").count() == len({r[0] for r in first})
+
+
+def test_registry_from_a_text_file(spark, tmp_path):
+    (tmp_path / "feeds.txt").write_text("a, https://a.example/1\r\n\n# note\n b ,https://b.example/x,y\na,https://a.example/2")
+    found = jobs.read_feed_registry(spark, "", file=str(tmp_path / "feeds.txt")).collect()
+    assert sorted(map(tuple, found)) == [("a", "https://a.example/2", 5), ("b", "https://b.example/x,y", 4)]
