@@ -14,23 +14,33 @@ from feedloom.llm.queries import table, tokenizer_file
 from feedloom.session import run_dir
 
 
+SENT_IDS = 1_000_000  # ids sent to all tasks at most; more are joined by a shuffle
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not among the dropped ones. Their texts stay where they are unless very many go."""
+    folder = run_dir(docs.sparkSession, "dropped-documents")
+    dropped.select("doc_id").distinct().write.parquet(folder)
+    ids = docs.sparkSession.read.parquet(folder)
+    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; those without one (no text, no letters) go."""
     model = language.train(*language.labelled_excerpts(docs))
     found = language.identify_languages(docs, model)
-    return docs.join(found.where(F.col("lang_pred") == language.UNDETERMINED).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id."""
-    copies = shingle_join.link_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, shingle_join.link_documents(docs).where("doc_id != component_id"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that no benchmark passage contaminates."""
     found = contamination.decontaminate(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where("contaminated"))
 
 
 def free_of_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
