@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.llm.wordhash import utf8
+from feedloom.llm.wordhash import small_batches, utf8
 
 UNDETERMINED = "und"
 HIDDEN = 8
@@ -250,7 +250,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, doc_id: str =
     def predict(batches):
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
             rows = np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False))
             if len(rows) and model.languages:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.llm.wordhash import small_batches
 from feedloom.session import run_dir
 
 SEPARATOR_ID = 0
@@ -92,7 +93,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, capacity: int, with_ids:
 
     def cut(batches):
         words, task, seen = WordIds(shared.value), TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows, out = [], []
             for row, text in enumerate(batch.column(1)):
                 ids = memoryview(words.encode(text.as_py() or "") + SEPARATOR_ID.to_bytes(4, "little"))

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.llm.wordhash import small_batches
+
 # Known forms in reporting order, with the least length of what must be secret.
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 FORMS = (
@@ -226,7 +228,7 @@ def scan_secrets(documents: DataFrame, model: SecretModel, doc_id: str = "doc_id
     schema = T.StructType([documents.schema["doc_id"], *T._parse_datatype_string(fields).fields])
 
     def scan(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             found = scan_texts([t or "" for t in batch.column(1).to_pylist()], shared.value)
             base = [[s for s in spans if s[2] != OTHER] for spans in found]
             yield pa.RecordBatch.from_arrays([
@@ -254,7 +256,7 @@ def redact_secrets(documents: DataFrame, model: SecretModel, text: str = "text")
     at = documents.columns.index(text)
 
     def clean(batches):
-        for batch in batches:
+        for batch in small_batches(batches, at):
             texts = batch.column(at).to_pylist()
             found = scan_texts([t or "" for t in texts], shared.value)
             new = [t if not spans else redact(t, spans) for t, spans in zip(texts, found, strict=True)]
