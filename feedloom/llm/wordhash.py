@@ -75,10 +75,16 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with little text in the given column."""
+    """The same rows in batches with little text in the given column.
+
+    Python workers serve one task after another; what Arrow keeps for later
+    buffers is given back after each batch, since the executor needs it too.
+    """
     for batch in batches:
         for lo, hi in slices(batch.column(column)):
             yield batch.slice(lo, hi - lo)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
