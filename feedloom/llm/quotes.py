@@ -2,11 +2,11 @@
 
 The leading ``>`` signs of a line say how deep it is quoted. Text of equal
 depth is cut into sentences, whose spelling is normalised and hashed, so line
-breaks that a mail program moved do not matter. A quoted sentence leads to all
-messages that wrote it, and more surely to those that also quoted what is quoted
-below it; the message that most of the outermost quotes lead to is the one
-replied to. Replies are followed to the start of their
-conversation, and every message keeps only what it says itself.
+breaks that a mail program moved do not matter. The strongest of the outermost
+quoted passages, long and written by few, leads to the messages that may be
+replied to; the other passages beside it choose among them. Replies are followed
+to the start of their conversation, and every message keeps only what it says
+itself.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.llm.wordhash import ALPHANUMERIC, shingles, words
+from feedloom.llm.wordhash import ALPHANUMERIC, ordered_sums, small_batches, words
 from feedloom.session import run_dir
 from feedloom.sources.order import ranked_within, running_max_before, sorted_positions
 
@@ -27,7 +27,7 @@ DEPTH = re.compile(r"[ \t]*((?:>[ \t]?)+)")
 SENTENCE = re.compile(r"(?<=[.!?])\s+")
 INTRODUCTION = re.compile(r"^.{0,200}\b(?:wrote|writes|schrieb|écrit|escribió)\s?:$", re.IGNORECASE)
 
-COMMON = 50  # writers of a passage from which on only the latest before a quote counts
+PASSAGES = T.ArrayType(T.StructType([T.StructField("depth", T.IntegerType()), T.StructField("passage", T.LongType()), T.StructField("chars", T.IntegerType())]))
 
 
 def parse_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
@@ -54,92 +54,105 @@ def _joined(a: int, b: int) -> int:
     return (a * 0x9E3779B97F4A7C15 + b * 0xC2B2AE3D27D4EB4F + 1) % (1 << 64)
 
 
-def passages(messages: DataFrame) -> DataFrame:
-    """``id, sent, depth, passage, chars`` of every sentence, own and quoted.
+def _level_passages(levels: dict[int, dict[int, int]]):
+    """``(depth, passage, chars)`` of one message, given its sentences by depth.
 
     Each sentence comes once more together with the text quoted one level
     deeper, and each level of several sentences once more as a whole: these tell
     apart messages that share their sentences.
     """
-    fields = "depth int, passage long, chars long"
-    schema = T.StructType([messages.schema["id"], messages.schema["sent"], *T._parse_datatype_string(fields).fields])
-
-    def cut(batches):
-        for batch in batches:
-            rows, depths, texts = [], [], []
-            for row, text in enumerate(batch.column(2)):
-                for depth, block in parse_quotes(text.as_py() or "")[1]:
-                    for sentence in SENTENCE.split(block):
-                        rows.append(row)
-                        depths.append(depth)
-                        texts.append(sentence)
+    for depth, level in levels.items():
+        below = min(levels[depth + 1]) if depth + 1 in levels else None
+        for passage, chars in level.items():
+            yield depth, passage, chars
+            if below is not None:
+                yield depth, _joined(passage, below), chars
+        if len(level) > 1:
+            yield depth, _joined(sum(level), len(level)), sum(level.values())
+
+
+def parsed_messages(messages: DataFrame) -> DataFrame:
+    """Each message with its own text alone and the passages that it writes and quotes."""
+    schema = T.StructType([*messages.schema.fields, T.StructField("passages", PASSAGES)])
+    place = messages.columns.index("text")
+
+    def parse(batches):
+        for batch in small_batches(batches, place):
+            own, at, depths, texts = [], [], [], []
+            for row, text in enumerate(batch.column(place)):
+                said, blocks = parse_quotes(text.as_py())
+                own.append(said)
+                for depth, block in blocks:
+                    sentences = SENTENCE.split(block)
+                    at += [row] * len(sentences)
+                    depths += [depth] * len(sentences)
+                    texts += sentences
             found = words(pa.array(texts, pa.string()), ALPHANUMERIC)
-            hashes = np.array([shingles(found.hashes[a:b], b - a)[0] if b > a else 0 for a, b in zip(found.first[:-1], found.first[1:], strict=True)], np.uint64)
-            levels: dict[tuple[int, int], dict[int, int]] = {}
-            for i in np.flatnonzero(found.counts() > 0):
-                levels.setdefault((rows[i], depths[i]), {})[int(hashes[i])] = len(texts[i])
-            out = []
-            for (row, depth), level in levels.items():
-                out += [(row, depth, h, chars) for h, chars in level.items()]
-                if (row, depth + 1) in levels:
-                    below = min(levels[row, depth + 1])
-                    out += [(row, depth, _joined(h, below), chars) for h, chars in level.items()]
-                if len(level) > 1:
-                    out.append((row, depth, _joined(sum(level), len(level)), sum(level.values())))
-            at, depth, passage, chars = zip(*out, strict=True) if out else ([],) * 4
-            at = pa.array(at, pa.int64())
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(at), batch.column(1).take(at), pa.array(depth, pa.int32()),
-                pa.array(np.array(passage, np.uint64).view(np.int64)), pa.array(chars, pa.int64())], schema.names)
-
-    return messages.select("id", "sent", "text").mapInArrow(cut, schema)
-
-
-def reply_links(messages: DataFrame, folder: str) -> DataFrame:
-    """``id, reply_to`` of every message that quotes an earlier one.
-
-    Of the messages quoted at the least depth, the one with most quoted
-    characters counts; what several messages wrote counts less. The later of
-    equals is chosen. Passages with more than ``COMMON`` writers lead to the
-    latest one before the quote only, so that no group is paired with itself.
+            levels: list[dict[int, dict[int, int]]] = [{} for _ in own]
+            for i, passage in zip(np.flatnonzero(found.counts()).tolist(), ordered_sums(found).tolist(), strict=True):
+                levels[at[i]].setdefault(depths[i], {})[passage] = len(texts[i])
+            rows = [list(_level_passages(x)) for x in levels]
+            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+            depth, passage, chars = zip(*(x for row in rows for x in row), strict=True) if ends[-1] else ([],) * 3
+            fields = [pa.array(depth, pa.int32()), pa.array(np.array(passage, np.uint64).view(np.int64)), pa.array(chars, pa.int32())]
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, ["depth", "passage", "chars"]))
+            yield batch.set_column(place, "text", pa.array(own, pa.string())).append_column("passages", lists)
+
+    return messages.mapInArrow(parse, schema)
+
+
+def reply_links(found: DataFrame, folder: str) -> DataFrame:
+    """``n, reply_to`` of every message that quotes an earlier one.
+
+    Takes ``n, depth, passage, chars``; messages are numbered in order of sending.
+    Only passages that an earlier message wrote count, and of these only those
+    quoted at the least depth. The strongest has the most characters per writer.
+    Of its earlier writers, the one that wrote most of the other passages is
+    replied to, and the latest of equals.
     """
-    spark = messages.sparkSession
-    passages(messages).write.parquet(f"{folder}/passages")
-    found = spark.read.parquet(f"{folder}/passages")
-    quoted = found.where("depth > 0").select("passage").distinct()
-    found.where("depth = 0").groupBy("passage").agg(F.count(F.lit(1)).alias("n")).join(quoted, "passage", "left_semi").write.parquet(f"{folder}/written")
-    written = spark.read.parquet(f"{folder}/written")
-    writer = [F.col("id").alias("reply_to"), F.col("sent").alias("written")]
-    few = found.where("depth = 0").join(written.where(F.col("n") <= COMMON), "passage").select("passage", "n", *writer)
-    votes = found.where("depth > 0").join(few, "passage").where(
-        F.struct("written", "reply_to") < F.struct(F.col("sent").alias("written"), F.col("id").alias("reply_to")))
-    columns = ["id", "reply_to", "written", "depth", "chars", "n"]
-    counted = votes.select(columns).union(_latest_writers(found.join(written.where(F.col("n") > COMMON), "passage"), writer).select(columns))
-    # Whole numbers, so that equals stay equal in whatever order they are added.
-    counted = counted.groupBy("id", "reply_to", "written", "depth").agg(F.sum((F.col("chars") * 1_000_000 / F.col("n")).cast("long")).alias("weight"))
-    best = F.max_by("reply_to", F.struct(-F.col("depth"), "weight", "written", "reply_to"))
-    return counted.groupBy("id").agg(best.alias("reply_to"))
-
-
-def _latest_writers(found: DataFrame, writer: list) -> DataFrame:
-    """Every quoted passage with the last message that wrote it before."""
-    placed = sorted_positions(found, ["passage", "sent", "id", F.desc("depth")], "_row").withColumn("_file", F.lit(0))
-    own = placed.where("depth = 0").select("passage", F.col("_row").alias("_last"), *writer)
-    last = running_max_before(placed.withColumn("_own", F.when(F.col("depth") == 0, F.col("_row"))), "_own", "_last")
-    return last.where("depth > 0").join(own, ["passage", "_last"])
-
-
-def _roots(messages: DataFrame, folder: str) -> DataFrame:
-    """``id, root, depth``; each step doubles how far replies are followed."""
-    spark, step = messages.sparkSession, 0
-    messages.select("id", F.coalesce("reply_to", "id").alias("root"), F.col("reply_to").isNotNull().cast("int").alias("depth")).write.parquet(f"{folder}/0")
+    spark = found.sparkSession
+    own = found.where("depth = 0").select("passage", F.col("n").alias("writer"))
+    own.groupBy("passage").agg(F.count(F.lit(1)).alias("writers"), F.min("writer").alias("first")).write.parquet(f"{folder}/written")
+    known = found.where("depth > 0").join(spark.read.parquet(f"{folder}/written"), "passage").where("first < n")
+    quoted = known.groupBy("n").agg(F.min("depth").alias("least"), F.collect_list(F.struct("passage", "chars", "writers", "first", "depth")).alias("all"))
+    level = quoted.select("n", F.array_sort(F.filter("all", lambda x: x["depth"] == F.col("least"))).alias("level"))
+    strength = F.transform("level", lambda x: F.struct((x["chars"] / x["writers"]).alias("strength"), x["passage"].alias("passage"), x["writers"].alias("writers"), x["first"].alias("first")))
+    best = level.select("n", "level", F.array_max(strength).alias("best")).select(
+        "n", "best.passage", "best.writers", "best.first", F.when(F.col("best.writers") > 1, F.transform("level", lambda x: F.struct(x["passage"].alias("passage"), x["chars"].alias("chars")))).alias("level"))
+    best.withColumn("quote", F.xxhash64("level")).write.parquet(f"{folder}/quoted")
+    best = spark.read.parquet(f"{folder}/quoted")
+    return best.where("writers = 1").select("n", F.col("first").alias("reply_to")).union(_among_writers(best.where("writers > 1"), own))
+
+
+def _among_writers(quoted: DataFrame, own: DataFrame) -> DataFrame:
+    """The message replied to where several wrote the strongest passage.
+
+    Messages that quote the same passages share one list of writers, so copies
+    of a message and the replies to them are never paired with each other.
+    """
+    writers = quoted.dropDuplicates(["quote"]).select("quote", "level", "passage").join(own, "passage")
+    wrote = writers.select("quote", "writer", F.inline("level")).join(own, ["passage", "writer"], "left_semi")
+    weights = wrote.groupBy("quote", "writer").agg(F.sum("chars").alias("weight"))
+    events = weights.select("quote", F.col("writer").alias("n"), "weight").union(quoted.select("quote", "n", F.lit(None).cast("long")))
+    # A quote comes before what its own message wrote.
+    placed = sorted_positions(events, ["quote", "n", F.asc_nulls_first("weight")], "_row").withColumn("_file", F.lit(0))
+    placed = placed.withColumn("_writer", F.when(F.col("weight").isNotNull(), F.struct("quote", "weight", "n")))
+    return running_max_before(placed, "_writer", "_best").where("weight is null").select("n", F.col("_best.n").alias("reply_to"))
+
+
+def _roots(links: DataFrame, folder: str) -> DataFrame:
+    """``n, root, depth`` of ``n, reply_to``; each step doubles how far replies are followed."""
+    spark, step = links.sparkSession, 0
+    links.select("n", F.coalesce("reply_to", "n").alias("root"), F.col("reply_to").isNotNull().cast("int").alias("depth"), F.lit(True).alias("moved")).write.parquet(f"{folder}/0")
     while True:
         now = spark.read.parquet(f"{folder}/{step}")
-        up = now.where("depth > 0").select(F.col("id").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
-        if now.join(up, "root", "left_semi").isEmpty():
-            return now
+        if now.where("moved and depth > 0").isEmpty():
+            return now.drop("moved")
         step += 1
-        now.join(up, "root", "left").select("id", F.coalesce("above", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).write.parquet(f"{folder}/{step}")
+        up = now.where("depth > 0").select(F.col("n").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
+        now.join(up, "root", "left").select(
+            "n", F.coalesce("above", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("above").isNotNull().alias("moved")).write.parquet(f"{folder}/{step}")
 
 
 def build_conversations(messages: DataFrame, message_id: str = "message_id", sent: str = "sent_at", text: str = "text") -> DataFrame:
@@ -154,16 +167,17 @@ def build_conversations(messages: DataFrame, message_id: str = "message_id", sen
     """
     spark, folder = messages.sparkSession, run_dir(messages.sparkSession, "conversations")
     rows = messages.select(F.col(message_id).alias("id"), F.col(sent).alias("sent"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
-    rows = rows.groupBy("id").agg(F.min(F.struct("sent", "text")).alias("m")).select("id", "m.sent", "m.text")
-    links = reply_links(rows, folder)
-    rows.select("id", "sent").join(links, "id", "left").write.parquet(f"{folder}/linked")
-    linked = spark.read.parquet(f"{folder}/linked")
-    placed = ranked_within(linked.join(_roots(linked, f"{folder}/roots"), "id"), ["root"], ["sent", "depth", "id"], "position")
-
-    def own(batches):
-        for batch in batches:
-            yield batch.set_column(1, "text", pa.array([parse_quotes(t.as_py())[0] for t in batch.column(1)], pa.string()))
-
-    texts = rows.select("id", "text")
-    return placed.join(texts.mapInArrow(own, texts.schema), "id").select(
-        F.col("id").alias("message_id"), F.col("root").alias("conversation_id"), "reply_to", "depth", "position", "text")
+    parsed_messages(rows.withColumn("version", F.xxhash64("text"))).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    earliest = parsed.groupBy("id").agg(F.min(F.struct("sent", "version", "row")).alias("m")).select("id", "m.sent", "m.row")
+    sorted_positions(earliest, ["sent", "id"], "n").select("n", "id", "row").write.parquet(f"{folder}/numbered")
+    numbered = spark.read.parquet(f"{folder}/numbered")
+    parsed.select("row", "passages").join(numbered.select("row", "n"), "row").select("n", F.inline("passages")).write.parquet(f"{folder}/passages")
+    links = reply_links(spark.read.parquet(f"{folder}/passages"), folder)
+    numbered.select("n").join(links, "n", "left").write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    placed = ranked_within(links.join(_roots(links, f"{folder}/roots"), "n"), ["root"], ["n"], "position")
+    first = numbered.select(F.col("n").alias("root"), F.col("id").alias("conversation_id"))
+    above = numbered.select(F.col("n").alias("reply_to"), F.col("id").alias("above"))
+    return placed.join(first, "root").join(above, "reply_to", "left").join(numbered, "n").join(parsed.select("row", "text"), "row").select(
+        F.col("id").alias("message_id"), "conversation_id", F.col("above").alias("reply_to"), "depth", "position", "text")

@@ -164,3 +164,12 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
         out *= np.uint64(_BASE)
         out += hashes[j : j + n]
     return mix(out)
+
+
+def ordered_sums(found: Words) -> np.ndarray:
+    """One hash for all words of each text, in their order; texts without words have none."""
+    counts = found.counts()
+    if not len(found.hashes):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(found.hashes)) - np.repeat(found.first[:-1], counts)
+    return mix(np.add.reduceat(found.hashes * _powers(_BASE, int(counts.max()))[place], found.first[:-1][counts > 0]))
