@@ -141,18 +141,23 @@ def _among_writers(quoted: DataFrame, own: DataFrame) -> DataFrame:
 
 
 def _roots(links: DataFrame, folder: str) -> DataFrame:
-    """``n, root, depth`` of ``n, reply_to``; each step doubles how far replies are followed."""
+    """``n, root, depth`` of ``n, reply_to``.
+
+    Each step doubles how far replies are followed, and goes on only with those
+    that have not reached a start.
+    """
     spark, step = links.sparkSession, 0
-    links.select("n", F.coalesce("reply_to", "n").alias("root"), F.col("reply_to").isNotNull().cast("int").alias("depth"), F.lit(True).alias("moved")).write.parquet(f"{folder}/0")
-    while True:
-        now = spark.read.parquet(f"{folder}/{step}")
-        if now.where("moved and depth > 0").isEmpty():
-            return now.drop("moved")
-        step += 1
-        up = now.where("depth > 0").select(F.col("n").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
-        now.join(up, "root", "left").select(
+    links.where("reply_to is not null").select("n", F.col("reply_to").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done")).write.parquet(f"{folder}/0")
+    while not (going := spark.read.parquet(f"{folder}/{step}").where("not done")).isEmpty():
+        reached = spark.read.parquet(*(f"{folder}/{i}" for i in range(step + 1))).where("done").union(going)
+        up = reached.select(F.col("n").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"), F.col("done").alias("end"))
+        going.drop("done").join(up, "root", "left").select(
             "n", F.coalesce("above", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("above").isNotNull().alias("moved")).write.parquet(f"{folder}/{step}")
+            F.coalesce("end", F.lit(True)).alias("done")).write.parquet(f"{folder}/{step + 1}")
+        step += 1
+    starts = links.where("reply_to is null").select("n", F.col("n").alias("root"), F.lit(0).alias("depth"), F.lit(True).alias("done"))
+    replies = spark.read.parquet(*(f"{folder}/{i}" for i in range(step + 1))).where("done")
+    return starts.union(replies).drop("done")
 
 
 def build_conversations(messages: DataFrame, message_id: str = "message_id", sent: str = "sent_at", text: str = "text") -> DataFrame:
