@@ -10,6 +10,7 @@ that the temporary arrays stay small beside the texts.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,17 +75,26 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         lo = hi
 
 
+def _give_back() -> None:
+    """Return freed memory to the system; only some C libraries can be asked to."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with little text in the given column.
 
-    Python workers serve one task after another; what Arrow keeps for later
-    buffers is given back after each batch, since the executor needs it too.
+    Python workers serve one task after another; what Arrow and the C library
+    keep for later buffers is given back after each batch, since the executor
+    needs it too.
     """
     for batch in batches:
         for lo, hi in slices(batch.column(column)):
             yield batch.slice(lo, hi - lo)
         del batch
-        pa.default_memory_pool().release_unused()
+        _give_back()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
