@@ -88,6 +88,26 @@ def test_csv_round_trip_keeps_awkward_fields(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, publish.search_csv_rows(store).collect()))
 
 
+def test_one_csv_file_is_read_back_by_many_tasks(spark):
+    # Made-up posts whose texts hold lines that look like records of their own.
+    text = 'a\n"x","y"\n\r\n"\n",",\n' * 40
+    store = spark.createDataFrame(
+        [(f',\n"{i}' if i % 3 == 0 else f"g{i}", i + 2, "s", 't"', text if i % 2 else "", "\n", None, "none", "01-01-2024 00:00") for i in range(3000)],
+        "guid string, timest bigint, blogsource string, title string, description string, link string, author string, category string, datestr string")
+    folder = publish.export_search_csv(store, run_dir(spark, f"csv-{uuid.uuid4().hex}"))
+    assert len(glob.glob(f"{folder}/part-*.csv")) == 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        read = publish.read_search_csv(spark, folder)
+        # The csv source would read such a file in one task.
+        assert "FileScan csv" not in read._jdf.queryExecution().executedPlan().toString()
+        back = sorted(map(tuple, read.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert back == sorted(map(tuple, publish.search_csv_rows(store).collect()))
+
+
 def test_outbox_escapes_inserted_fields(spark):
     # A made-up post whose fields carry markup.
     post = spark.createDataFrame(
