@@ -30,11 +30,30 @@ def words(text: Column) -> Column:
     return F.transform(found, F.lower)
 
 
+def _counted(found: Column) -> Column:
+    """Each distinct word of an array with its number ``f``, counted within the row.
+
+    Equal words are neighbours once sorted; a word's number is the distance to
+    where the next word begins. So no task keeps a table of the words of all its documents.
+    """
+    def with_starts(ws):
+        starts = F.filter(F.transform(ws, lambda w, i: F.when(~w.eqNullSafe(F.get(ws, i - 1)), i)), lambda i: i.isNotNull())
+        return F.struct(ws.alias("words"), starts.alias("starts"))
+
+    def runs(s):
+        return F.transform(s["starts"], lambda at, i: F.struct(
+            F.get(s["words"], at).alias("word"),
+            (F.coalesce(F.get(s["starts"], i + 1), F.size(s["words"])) - at).cast("long").alias("f")))
+
+    # As an element of an array, each step is computed once and not for every word.
+    return F.flatten(F.transform(F.transform(F.array(F.sort_array(found)), with_starts), runs))
+
+
 def build_index(documents: DataFrame, folder: str) -> None:
     """Index the title and description of search documents, one per ``objectID``, into a new folder."""
     listed = documents.select("objectID", "title", "link", F.concat(words(F.col("title")), words(F.col("description"))).alias("words"))
-    counted = listed.select("objectID", F.size("words").alias("length"), F.explode("words").alias("word"))
-    postings = counted.groupBy("word", "objectID", "length").agg(F.count(F.lit(1)).alias("f"))
+    counted = listed.select("objectID", F.size("words").alias("length"), F.explode(_counted(F.col("words"))).alias("w"))
+    postings = counted.select("w.word", "objectID", "length", "w.f")
     postings.repartitionByRange("word", "objectID").sortWithinPartitions("word", "objectID").write.parquet(f"{folder}/postings")
     listed.select("objectID", "title", "link").repartitionByRange("objectID").sortWithinPartitions("objectID").write.parquet(f"{folder}/documents")
     listed.agg(F.count(F.lit(1)).alias("documents"), F.coalesce(F.avg(F.size("words")), F.lit(0.0)).alias("mean_length")).write.parquet(f"{folder}/totals")

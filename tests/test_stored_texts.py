@@ -89,3 +89,14 @@ def test_page_revisions(spark):
     plain = [("d", dt.datetime(2024, 3, i), 200, None, "<div>some words</div>") for i in (1, 2)]
     found = page_revisions(spark.createDataFrame(rows + plain, ARTICLE_FETCHES)).collect()
     assert sorted((r.url, r.fetched_at.day, r.prev_fetched_at.day, r.prev_method, r.method) for r in found) == [("u", 4, 3, "article", "article"), ("u", 7, 4, "article", "article")]
+
+
+def test_words_are_counted_within_their_document(spark):
+    import collections
+
+    texts = ["b a b  B, c a b", "", None, "été ete ÉTÉ", "x"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", search._counted(search.words(F.col("text"))).alias("words"))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    for r in found.collect():
+        assert {w.word: w.f for w in r.words} == collections.Counter((r.text or "").lower().replace(",", "").split())
+        assert len({w.word for w in r.words}) == len(r.words)
