@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scan, list queries read only list columns,
 top-k queries never sort whole tables, and counts combine before the shuffle."""
 
+import datetime as dt
+
 from feedloom import jobs
 
 
@@ -75,3 +77,27 @@ def test_feed_documents_are_parsed_once_and_never_moved(spark, sf001):
         assert plan.count("FileScan parquet") == 1
         moved = plan[: plan.index("Exchange")]
         assert "body#" not in moved
+
+
+def test_new_posts_get_their_page_content_without_a_shuffle(spark, tmp_path, monkeypatch):
+    from feedloom.plans import ingest
+    from feedloom.tables import ARTICLE_FETCHES, ENTITY_LEXICON
+
+    plans, stage = {}, ingest.stage_table
+
+    def staged(df, path):
+        plans[path.rsplit("/", 1)[1]] = _plan(df)
+        return stage(df, path)
+
+    monkeypatch.setattr(ingest, "stage_table", staged)
+    at = dt.datetime(2024, 3, 1)
+    posts = spark.createDataFrame(
+        [(g, t, link, "t", "d", None, [], "s") for g, t, link in [("a", 5, "l1"), ("a", 6, "l1"), ("b", 5, "l2"), ("c", 5, "l3")]],
+        "guid string, timest long, link string, title string, description string, author string, terms array<string>, blogsource string")
+    pages = [("l1", at, 200, None, "<article>x</article>"), ("l2", at, 200, None, "<body><div>y</div></body>"), ("l3", at, 404, None, None)]
+    records, missing = ingest.enrich(
+        posts, spark.createDataFrame(pages, ARTICLE_FETCHES), spark.createDataFrame([("X Y", "PERSON")], ENTITY_LEXICON), str(tmp_path))
+    assert sorted((r.guid, r.timest, r.link, r.rawhtml, r.fulltxt) for r in records.collect()) == [
+        ("a", 5, "l1", "x", "x"), ("a", 6, "l1", "x", "x"), ("b", 5, "l2", "y", "y")]
+    assert [r.guid for r in missing.collect()] == ["c"]
+    assert "Exchange" not in plans["records"]
